@@ -33,7 +33,7 @@ def date_key(d: Column) -> Column:
 
 def date_from_key(k: Column) -> Column:
     """Date of a ``yyyymmdd`` number; NULL when it is not a real date."""
-    return F.try_to_date(k.cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(k.cast("string"), "yyyyMMdd")
 
 
 def week_start(d: Column) -> Column:

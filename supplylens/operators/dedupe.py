@@ -62,3 +62,16 @@ def valid_order_lines(order_lines: DataFrame, columns: Sequence[str] = ()) -> Da
     return lines.withColumn("order_date", parse_timestamp(F.col("order_date_text"))).where(
         F.col("order_date").isNotNull()
     )
+
+
+def upsert_latest(store, name: str, updates: DataFrame, key: str, version: str) -> str:
+    """Merge ``updates`` into the stored table ``name``, keeping the latest row per key.
+
+    The current version and the updates are combined and collapsed with
+    ``latest_versions``; the result is committed as a new version, so a run
+    that stops half way leaves the previous version current, and re-running
+    with rows already seen changes nothing.
+    """
+    previous = store.read_or_none(name)
+    combined = updates if previous is None else previous.select(*updates.columns).unionByName(updates)
+    return store.replace(name, latest_versions(combined, key, version))

@@ -240,3 +240,19 @@ def monthly_health_trend(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         )
         .orderBy("month")
     )
+
+
+def supplier_monthly_on_time(orders: DataFrame) -> DataFrame:
+    """Per supplier id and order month: orders, received orders, on time and on-time %.
+
+    The rate is over received orders (those with a receipt date), unrounded.
+    """
+    return (
+        orders.groupBy("supplier_id", year_month(F.col("order_date")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("pos"),
+            F.count("actual_receipt_date").alias("received"),
+            F.count_if(F.col("on_time_flag") == 1).alias("on_time"),
+        )
+        .withColumn("on_time_pct", pct(F.col("on_time"), F.col("received")))
+    )

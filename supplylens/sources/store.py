@@ -95,6 +95,21 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.latest(name) else None
 
+    def read_all(self, name: str, schema) -> DataFrame:
+        """Every committed version of a table together, as one DataFrame.
+
+        Used for append-only tables, where each version holds one batch. Should
+        a batch have been committed twice under the same tag (a replay after a
+        stop between two writes of one batch), only its first version counts.
+        """
+        first_per_tag: dict[str, str] = {}
+        for v in self.versions(name):
+            first_per_tag.setdefault(v.tag, v.path)
+        paths = list(first_per_tag.values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def replace(
         self,
         name: str,
