@@ -10,10 +10,16 @@ from supplylens.operators.order_lines import with_parsed_order_date
 from supplylens.plans import dashboard, delivery
 from supplylens.sources.tables import read_table
 
+# Column groups the reports read; each job keeps only what it needs.
+DAYS = ("days_for_shipping_real", "days_for_shipment_scheduled")
+MODE_MARKET_LATE = ("shipping_mode", "market", "late_delivery_risk")
+
 
 def delivery_overview(spark: SparkSession, root: str) -> DataFrame:
     """One row of delivery headline figures."""
-    return delivery.delivery_overview(inputs.lines(spark, root))
+    return delivery.delivery_overview(
+        inputs.lines(spark, root, ("late_delivery_risk", *DAYS))
+    )
 
 
 def delivery_status_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -23,17 +29,22 @@ def delivery_status_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def late_by_shipping_mode(spark: SparkSession, root: str) -> DataFrame:
     """Late rate and mean actual shipping days per shipping mode."""
-    return delivery.late_by_shipping_mode(inputs.lines(spark, root))
+    return delivery.late_by_shipping_mode(
+        inputs.lines(spark, root, ("shipping_mode", "late_delivery_risk", "days_for_shipping_real"))
+    )
 
 
 def late_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Late rate per market."""
-    return delivery.late_by_market(inputs.lines(spark, root))
+    return delivery.late_by_market(inputs.lines(spark, root, ("market", "late_delivery_risk")))
 
 
 def department_performance(spark: SparkSession, root: str) -> DataFrame:
     """Sales, profit and late rate of the ten largest departments."""
-    return delivery.department_performance(inputs.lines(spark, root))
+    return delivery.department_performance(
+        inputs.lines(spark, root, ("department_name", "sales", "order_profit_per_order",
+                                   "late_delivery_risk"))
+    )
 
 
 def late_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +54,12 @@ def late_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def scheduled_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Mean scheduled against mean actual shipping days per mode."""
-    return delivery.scheduled_vs_actual(inputs.lines(spark, root))
+    return delivery.scheduled_vs_actual(inputs.lines(spark, root, ("shipping_mode", *DAYS)))
 
 
 def late_rate_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded late rate by shipping mode and by market, lowest first."""
-    return delivery.late_rate_ranking(inputs.lines(spark, root))
+    return delivery.late_rate_ranking(inputs.lines(spark, root, MODE_MARKET_LATE))
 
 
 def top_departments(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +69,14 @@ def top_departments(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     """The data of the one-page delivery summary as long rows."""
-    return delivery.executive_summary(inputs.lines(spark, root))
+    return delivery.executive_summary(
+        inputs.lines(spark, root, (*MODE_MARKET_LATE, *DAYS, "department_name", "sales"))
+    )
 
 
 def late_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Shipping modes and markets whose late rate is 50% or more."""
-    return delivery.late_rate_alerts(inputs.lines(spark, root))
+    return delivery.late_rate_alerts(inputs.lines(spark, root, MODE_MARKET_LATE))
 
 
 def dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -73,27 +86,36 @@ def dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     """The four dashboard cards."""
-    return dashboard.kpi_cards(inputs.lines(spark, root))
+    return dashboard.kpi_cards(
+        inputs.lines(spark, root, ("order_id", "late_delivery_risk", "sales",
+                                   "order_profit_per_order"))
+    )
 
 
 def mode_late_rate_view(spark: SparkSession, root: str) -> DataFrame:
     """Late rate as a fraction per shipping mode."""
-    return dashboard.mode_late_rate_view(inputs.lines(spark, root))
+    return dashboard.mode_late_rate_view(
+        inputs.lines(spark, root, ("shipping_mode", "late_delivery_risk"))
+    )
 
 
 def promise_gap_view(spark: SparkSession, root: str) -> DataFrame:
     """Mean promised against mean actual days per shipping mode."""
-    return dashboard.promise_gap_view(inputs.lines(spark, root))
+    return dashboard.promise_gap_view(inputs.lines(spark, root, ("shipping_mode", *DAYS)))
 
 
 def market_late_rate_view(spark: SparkSession, root: str) -> DataFrame:
     """Late rate as a fraction per market."""
-    return dashboard.market_late_rate_view(inputs.lines(spark, root))
+    return dashboard.market_late_rate_view(
+        inputs.lines(spark, root, ("market", "late_delivery_risk"))
+    )
 
 
 def department_sales_view(spark: SparkSession, root: str) -> DataFrame:
     """Total sales per department."""
-    return dashboard.department_sales_view(inputs.lines(spark, root))
+    return dashboard.department_sales_view(
+        inputs.lines(spark, root, ("department_name", "sales"))
+    )
 
 
 def late_rate_trend(spark: SparkSession, root: str) -> DataFrame:
