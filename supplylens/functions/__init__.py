@@ -8,4 +8,6 @@ from supplylens.functions.rounding import (
     safe_div,
 )
 
-__all__ = ["mean_pct", "pct", "round_half_even", "round_half_up", "safe_div"]
+from supplylens.functions.ordering import sort_small
+
+__all__ = ["mean_pct", "pct", "round_half_even", "round_half_up", "safe_div", "sort_small"]

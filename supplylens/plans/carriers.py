@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.functions.ordering import sort_small
+
 from supplylens.functions.dates import week_start
 from supplylens.functions.rounding import (
     flag_sum,
@@ -48,7 +50,7 @@ def carrier_tradeoff(shipments: DataFrame) -> DataFrame:
             round_half_up(F.col("_transit"), 1).alias("avg_transit_days"),
             round_half_up(safe_div(F.col("_freight"), F.col("_qty")), 3).alias("freight_per_unit"),
         )
-        .orderBy("freight_per_unit", "carrier")
+        .transform(sort_small, "freight_per_unit", "carrier")
     )
 
 
@@ -67,7 +69,7 @@ def carrier_cost_service(shipments: DataFrame) -> DataFrame:
                 3,
             ).alias("freight_per_unit"),
         )
-        .orderBy("carrier")
+        .transform(sort_small, "carrier")
     )
 
 
@@ -102,5 +104,5 @@ def approx_transit_percentiles(shipments: DataFrame, accuracy: int = 10000) -> D
             F.col("_q")[0].cast("int").alias("p50_transit_days"),
             F.col("_q")[1].cast("int").alias("p90_transit_days"),
         )
-        .orderBy("carrier")
+        .transform(sort_small, "carrier")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplylens.functions.ordering import sort_small
+
 from supplylens.functions.rounding import mean_pct, round_half_even, safe_div
 
 # Raw order-line columns the delivery reports read.
@@ -67,7 +69,7 @@ def delivery_status_mix(lines: DataFrame) -> DataFrame:
     return (
         counts.withColumn("share_pct", round_half_even(safe_div(F.col("orders"), total) * 100.0, 1))
         .where(F.col("delivery_status").isNotNull())
-        .orderBy(F.desc("orders"), "delivery_status")
+        .transform(sort_small, F.desc("orders"), "delivery_status")
     )
 
 
@@ -81,7 +83,7 @@ def late_by_shipping_mode(lines: DataFrame) -> DataFrame:
             round_half_even(mean_pct(_late()), 1).alias("late_pct"),
             round_half_even(F.avg(_actual()), 2).alias("avg_actual_days"),
         )
-        .orderBy(F.desc("late_pct"), "shipping_mode")
+        .transform(sort_small, F.desc("late_pct"), "shipping_mode")
     )
 
 
@@ -91,7 +93,7 @@ def late_by_market(lines: DataFrame) -> DataFrame:
         lines.where(F.col("market").isNotNull())
         .groupBy("market")
         .agg(F.count(_late()).alias("orders"), round_half_even(mean_pct(_late()), 1).alias("late_pct"))
-        .orderBy(F.desc("late_pct"), "market")
+        .transform(sort_small, F.desc("late_pct"), "market")
     )
 
 
@@ -116,7 +118,7 @@ def late_by_year(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(F.year("order_date").alias("order_year"))
         .agg(round_half_even(mean_pct(_late()), 1).alias("late_pct"))
-        .orderBy("order_year")
+        .transform(sort_small, "order_year")
     )
 
 
@@ -126,7 +128,7 @@ def scheduled_vs_actual(lines: DataFrame) -> DataFrame:
         lines.where(F.col("shipping_mode").isNotNull())
         .groupBy("shipping_mode")
         .agg(F.avg(_scheduled()).alias("avg_scheduled_days"), F.avg(_actual()).alias("avg_actual_days"))
-        .orderBy("shipping_mode")
+        .transform(sort_small, "shipping_mode")
     )
 
 
@@ -157,9 +159,8 @@ def _late_rate_by_dimension(lines: DataFrame, dims: tuple[str, ...]) -> DataFram
 
 def late_rate_ranking(lines: DataFrame) -> DataFrame:
     """Unrounded late % by shipping mode and by market, lowest first within each."""
-    return _late_rate_by_dimension(lines, ("shipping_mode", "market")).orderBy(
-        "dimension", F.asc_nulls_last("late_pct"), "value"
-    )
+    rates = _late_rate_by_dimension(lines, ("shipping_mode", "market"))
+    return rates.transform(sort_small, "dimension", F.asc_nulls_last("late_pct"), "value")
 
 
 def late_rate_alerts(lines: DataFrame, threshold: float = 50.0) -> DataFrame:
@@ -180,9 +181,8 @@ def _department_sales(lines: DataFrame) -> DataFrame:
 def top_departments(lines: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` departments with the largest sales, in millions, smallest first."""
     top = _department_sales(lines).orderBy(F.desc("_sales"), "department").limit(k)
-    return top.select("department", (F.col("_sales") / 1e6).alias("sales_millions")).orderBy(
-        "sales_millions", "department"
-    )
+    millions = top.select("department", (F.col("_sales") / 1e6).alias("sales_millions"))
+    return millions.transform(sort_small, "sales_millions", "department")
 
 
 def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
@@ -240,5 +240,5 @@ def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
         .unionByName(market)
         .unionByName(departments)
         .select("r.*")
-        .orderBy("panel", "label", "metric")
+        .transform(sort_small, "panel", "label", "metric")
     )

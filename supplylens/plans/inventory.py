@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.functions.ordering import sort_small
+
 from supplylens.functions.dates import date_key
 from supplylens.functions.rounding import flag_sum, pct, round_half_even, round_half_up, safe_div
 from supplylens.operators.derive import below_reorder, floored_on_hand, stocked_out
@@ -55,7 +57,7 @@ def inventory_health(snapshots: DataFrame, products: DataFrame) -> DataFrame:
         round_half_up(pct(F.coalesce(F.col("_below"), F.lit(0)), F.col("_rows")), 1).alias(
             "pct_below_reorder"
         ),
-    ).orderBy(F.desc("turnover_ratio"), "family")
+    ).transform(sort_small, F.desc("turnover_ratio"), "family")
 
 
 def family_turnover(snapshots: DataFrame, products: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def family_turnover(snapshots: DataFrame, products: DataFrame) -> DataFrame:
         round_half_even(safe_div(F.col("_below"), F.col("_below_n")) * 100.0, 1).alias(
             "pct_below_reorder"
         ),
-    ).orderBy(F.desc("turnover"), "family")
+    ).transform(sort_small, F.desc("turnover"), "family")
 
 
 def stockout_watchlist(snapshots: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -128,7 +130,7 @@ def warehouse_monthly_stock(
         "units_sold",
         "below_reorder",
         "stockouts",
-    ).orderBy("warehouse_id", "date_key")
+    ).transform(sort_small, "warehouse_id", "date_key")
 
 
 def month_ends(spark, start: str, end: str) -> DataFrame:

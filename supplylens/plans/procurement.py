@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.functions.ordering import sort_small
+
 from supplylens.functions.dates import year_month
 from supplylens.functions.rounding import (
     flag_sum,
@@ -61,7 +63,7 @@ def supplier_scorecard(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         round_half_up(F.col("_late_days"), 1).alias("avg_days_late_when_late"),
         round_half_up(pct(F.col("_received"), F.col("_ordered")), 1).alias("fill_rate_pct"),
         round_half_up(pct(F.col("_rejected"), F.col("_received")), 2).alias("reject_pct"),
-    ).orderBy("on_time_pct", "supplier_id")
+    ).transform(sort_small, "on_time_pct", "supplier_id")
 
 
 def on_time_by_quarter(orders: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def on_time_by_quarter(orders: DataFrame) -> DataFrame:
             "pos",
             round_half_up(pct(F.col("_on_time"), F.col("pos")), 1).alias("on_time_pct"),
         )
-        .orderBy("year", "quarter")
+        .transform(sort_small, "year", "quarter")
     )
 
 
@@ -106,7 +108,7 @@ def landed_cost(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         round_half_up(F.col("_goods"), 0).alias("goods_cost"),
         round_half_up(F.col("_freight"), 0).alias("freight_cost"),
         round_half_up(pct(F.col("_freight"), F.col("_goods")), 1).alias("freight_pct_of_goods"),
-    ).orderBy(F.desc("freight_pct_of_goods"), "supplier_id")
+    ).transform(sort_small, F.desc("freight_pct_of_goods"), "supplier_id")
 
 
 def supplier_perfect_orders(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def supplier_perfect_orders(orders: DataFrame, suppliers: DataFrame) -> DataFram
         "pos",
         "perfect_pos",
         round_half_up(pct(F.col("perfect_pos"), F.col("pos")), 1).alias("perfect_order_pct"),
-    ).orderBy("perfect_order_pct", "supplier_id")
+    ).transform(sort_small, "perfect_order_pct", "supplier_id")
 
 
 def _per_supplier_name(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def supplier_ranking(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         round_half_even(
             safe_div(F.coalesce(F.col("_rejected"), zero), received) * 100.0, 2
         ).alias("reject_pct"),
-    ).orderBy(F.desc("on_time_pct"), "supplier_name")
+    ).transform(sort_small, F.desc("on_time_pct"), "supplier_name")
 
 
 def suppliers_on_target(ranking: DataFrame, target: float = 85.0) -> DataFrame:
@@ -206,7 +208,7 @@ def quarterly_on_time_trend(orders: DataFrame) -> DataFrame:
             F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")
         )
         .agg(round_half_even(mean_pct(F.col("on_time_flag")), 1).alias("on_time_pct"))
-        .orderBy("year", "quarter")
+        .transform(sort_small, "year", "quarter")
     )
 
 
@@ -238,7 +240,7 @@ def monthly_health_trend(orders: DataFrame, shipments: DataFrame) -> DataFrame:
             F.coalesce(F.col("shipments"), zero).alias("shipments"),
             "outbound_on_time_pct",
         )
-        .orderBy("month")
+        .transform(sort_small, "month")
     )
 
 

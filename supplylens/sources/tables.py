@@ -10,6 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Column lists of stored datasets already checked in this application, by
+# (application id, path). Inferring a parquet schema runs a small Spark job,
+# so each dataset is inspected once per application.
+_checked_columns: dict[tuple[str, str], tuple[str, ...]] = {}
+
 from supplylens.sources.schemas import RAW_TABLES, SCHEMAS
 
 
@@ -25,13 +30,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one export with its declared schema.
 
-    The file's own column list is checked first (a metadata read); the data is
-    then scanned lazily with the declared types, so Spark pushes filters and
-    prunes columns as usual.
+    The file's own column list is checked first (a metadata read, done once per
+    dataset and application); the data is then scanned lazily with the
+    declared types, so Spark pushes filters and prunes columns as usual.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path).columns
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _checked_columns:
+        _checked_columns[key] = tuple(spark.read.parquet(path).columns)
+    stored = _checked_columns[key]
     missing = [c for c in schema.names if c not in stored]
     if missing:
         raise SchemaMismatch(f"{name}: missing columns {missing} in {path}")
