@@ -48,3 +48,14 @@ def mean_pct(c: Column) -> Column:
 def flag_sum(c: Column) -> Column:
     """Number of rows where a 0/1 flag is set; nulls add 0 and no rows give 0."""
     return F.coalesce(F.sum(c.cast("long")), F.lit(0).cast("long"))
+
+
+def exact_sum(c: Column, scale: int = 6) -> Column:
+    """Sum of a double column as an exact decimal, returned as a double.
+
+    A floating-point sum depends on the order in which partitions are added,
+    so the same total could come out differently from run to run. Each value
+    is taken at ``scale`` decimals (amounts are cents, so nothing is lost),
+    summed exactly, and converted once; NULL when there is no value.
+    """
+    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")

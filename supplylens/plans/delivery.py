@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.ordering import sort_small
 
-from supplylens.functions.rounding import mean_pct, round_half_even, safe_div
+from supplylens.functions.rounding import exact_sum, mean_pct, round_half_even, safe_div
 
 # Raw order-line columns the delivery reports read.
 LINE_COLUMNS = (
@@ -104,8 +104,10 @@ def department_performance(lines: DataFrame, k: int = 10) -> DataFrame:
         lines.where(F.col("department_name").isNotNull())
         .groupBy(F.col("department_name").alias("department"))
         .agg(
-            round_half_even(F.coalesce(F.sum("sales"), zero), 0).alias("sales"),
-            round_half_even(F.coalesce(F.sum("order_profit_per_order"), zero), 0).alias("profit"),
+            round_half_even(F.coalesce(exact_sum(F.col("sales")), zero), 0).alias("sales"),
+            round_half_even(
+                F.coalesce(exact_sum(F.col("order_profit_per_order")), zero), 0
+            ).alias("profit"),
             round_half_even(mean_pct(_late()), 1).alias("late_pct"),
         )
         .orderBy(F.desc("sales"), "department")
@@ -174,7 +176,7 @@ def _department_sales(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("department_name").isNotNull())
         .groupBy(F.col("department_name").alias("department"))
-        .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("_sales"))
+        .agg(F.coalesce(exact_sum(F.col("sales")), F.lit(0.0)).alias("_sales"))
     )
 
 
@@ -199,7 +201,7 @@ def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
         mean_pct(_late()).alias("late_pct"),
         F.avg(_scheduled()).alias("avg_scheduled_days"),
         F.avg(_actual()).alias("avg_actual_days"),
-        (F.coalesce(F.sum("sales"), F.lit(0.0)) / 1e6).alias("sales_millions"),
+        (F.coalesce(exact_sum(F.col("sales")), F.lit(0.0)) / 1e6).alias("sales_millions"),
     )
 
     def row(panel: str, label, metric: str) -> DataFrame:

@@ -15,8 +15,8 @@ SELECT
     CAST(coalesce(sum(late_delivery_risk), 0) AS BIGINT) AS late_orders,
     CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / NULLIF(count(*), 0) AS late_rate,
     1 - CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / NULLIF(count(*), 0) AS on_time_rate,
-    sum(sales) AS total_sales,
-    sum(order_profit_per_order) AS total_profit,
+    CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE) AS total_sales,
+    CAST(sum(CAST(order_profit_per_order AS DECIMAL(38, 6))) AS DOUBLE) AS total_profit,
     avg(days_for_shipping_real - days_for_shipment_scheduled) AS avg_days_over_schedule,
     avg(days_for_shipping_real) AS avg_actual_days,
     avg(days_for_shipment_scheduled) AS avg_scheduled_days

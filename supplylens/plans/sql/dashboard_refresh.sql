@@ -12,7 +12,7 @@ WITH lines AS (
 ),
 cards AS (
     SELECT CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / NULLIF(count(*), 0) AS late_rate,
-           sum(sales) AS total_sales, sum(order_profit_per_order) AS total_profit,
+           CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE) AS total_sales, CAST(sum(CAST(order_profit_per_order AS DECIMAL(38, 6))) AS DOUBLE) AS total_profit,
            CAST(count(DISTINCT order_id) AS DOUBLE) AS total_orders
     FROM lines
 )
@@ -35,7 +35,7 @@ SELECT 'market', coalesce(market, '(blank)'), 'late_rate',
        CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / count(*)
 FROM lines GROUP BY market
 UNION ALL
-SELECT 'department', coalesce(department_name, '(blank)'), 'total_sales', sum(sales)
+SELECT 'department', coalesce(department_name, '(blank)'), 'total_sales', CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE)
 FROM lines GROUP BY department_name
 UNION ALL
 SELECT 'trend_month', ym, 'late_rate', CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / count(*)

@@ -11,8 +11,8 @@ WITH lines AS (
     WHERE order_date IS NOT NULL
 )
 SELECT department_name AS department,
-       round_even(coalesce(sum(sales), 0), 0) AS sales,
-       round_even(coalesce(sum(order_profit_per_order), 0), 0) AS profit,
+       round_even(coalesce(CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE), 0), 0) AS sales,
+       round_even(coalesce(CAST(sum(CAST(order_profit_per_order AS DECIMAL(38, 6))) AS DOUBLE), 0), 0) AS profit,
        round_even(avg(late_delivery_risk) * 100, 1) AS late_pct
 FROM lines
 WHERE department_name IS NOT NULL

@@ -16,7 +16,7 @@ modes AS (
     FROM lines WHERE shipping_mode IS NOT NULL GROUP BY shipping_mode
 ),
 top_dept AS (
-    SELECT department_name AS label, coalesce(sum(sales), 0) / 1e6 AS millions
+    SELECT department_name AS label, coalesce(CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE), 0) / 1e6 AS millions
     FROM lines WHERE department_name IS NOT NULL GROUP BY department_name
     ORDER BY millions DESC, label LIMIT 6
 )

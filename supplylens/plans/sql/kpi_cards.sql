@@ -12,7 +12,7 @@ WITH lines AS (
 )
 SELECT
     CAST(coalesce(sum(late_delivery_risk), 0) AS DOUBLE) / NULLIF(count(*), 0) AS late_rate,
-    sum(sales) AS total_sales,
-    sum(order_profit_per_order) AS total_profit,
+    CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE) AS total_sales,
+    CAST(sum(CAST(order_profit_per_order AS DECIMAL(38, 6))) AS DOUBLE) AS total_profit,
     CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders
 FROM lines

@@ -10,7 +10,7 @@ WITH lines AS (
     )
     WHERE order_date IS NOT NULL
 ), dept AS (
-    SELECT department_name AS department, coalesce(sum(sales), 0) AS total
+    SELECT department_name AS department, coalesce(CAST(sum(CAST(sales AS DECIMAL(38, 6))) AS DOUBLE), 0) AS total
     FROM lines WHERE department_name IS NOT NULL GROUP BY department_name
     ORDER BY total DESC, department LIMIT 6
 )
