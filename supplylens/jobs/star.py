@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylens.jobs import inputs
 from supplylens.operators import audit, derive
 from supplylens.operators.joins import products_with_supplier as join_products_suppliers
-from supplylens.plans import carriers, inventory, procurement
+from supplylens.plans import carriers, inventory, planning, procurement
 from supplylens.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from supplylens.sources.tables import table_path
 
@@ -124,6 +124,33 @@ def warehouse_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def supplier_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: lateness, rejects and lead-time spread combined into a risk score."""
+    cols = (
+        "supplier_id", "order_date", "actual_receipt_date", "qty_received", "qty_rejected",
+        "on_time_flag", "days_late",
+    )
+    return planning.supplier_risk_score(
+        inputs.orders(spark, root, cols), inputs.table(spark, root, "suppliers")
+    )
+
+
+def safety_stock_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and warehouse: safety stock from demand and lead-time variability."""
+    orders = inputs.orders(spark, root, ("supplier_id", "order_date", "actual_receipt_date"))
+    return planning.safety_stock_levels(
+        inputs.snapshots(spark, root),
+        inputs.table(spark, root, "products"),
+        inputs.table(spark, root, "suppliers"),
+        planning.lead_time_stats(orders),
+    )
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly units sold per product and warehouse for the year after the history."""
+    return planning.demand_forecast(inputs.snapshots(spark, root))
+
+
 def approx_transit_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th-percentile transit days per carrier."""
     return carriers.approx_transit_percentiles(
