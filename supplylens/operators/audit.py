@@ -86,48 +86,52 @@ def orphan_references(
     return _union_all([orphans(*c) for c in checks])
 
 
+def _ident(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    """A string literal for Spark SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(tbl, col, rows, nulls, blanks, filled_pct) for every column of every table.
 
     Blank means a non-null text that is empty or only white space. One
     aggregation per table computes every column's counts in a single scan; the
-    wide row is then unpivoted into one row per column.
+    wide row is then unpivoted into one row per column. Both steps are given
+    to Spark as SQL expression text, one call each, so that building the plan
+    for a wide table costs a few calls to the JVM rather than several per
+    column.
     """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        fields = df.schema.fields
+        aggs = ["count(1) AS _rows"]
+        for i, field in enumerate(fields):
+            c = _ident(field.name)
+            aggs.append(f"count_if({c} IS NULL) AS n{i}")
             if isinstance(field.dataType, StringType):
-                blank = F.count_if(c.isNotNull() & F.regexp_like(c, F.lit(r"^\s*$")))
+                aggs.append(f"count_if({c} IS NOT NULL AND regexp_like({c}, '^\\\\s*$')) AS b{i}")
             else:
-                blank = F.lit(0).cast("long")
-            aggs.append(blank.alias(f"b{i}"))
-        wide = df.agg(*aggs)
-        per_column = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(field.name).alias("col"),
-                        F.col(f"n{i}").alias("nulls"),
-                        F.col(f"b{i}").alias("blanks"),
-                    )
-                    for i, field in enumerate(df.schema.fields)
-                ]
-            )
+                aggs.append(f"CAST(0 AS BIGINT) AS b{i}")
+        structs = ", ".join(
+            f"named_struct('col', {_text(field.name)}, 'nulls', n{i}, 'blanks', b{i})"
+            for i, field in enumerate(fields)
+        )
+        profile = df.selectExpr(*aggs).selectExpr(
+            f"{_text(name)} AS tbl", "_rows AS rows", f"inline(array({structs}))"
         )
         frames.append(
-            wide.select(F.col("_rows").alias("rows"), per_column.alias("p")).select(
-                F.lit(name).alias("tbl"),
-                "p.col",
+            profile.selectExpr(
+                "tbl",
+                "col",
                 "rows",
-                "p.nulls",
-                "p.blanks",
-                F.try_divide(
-                    F.lit(100.0) * (F.col("rows") - F.col("p.nulls") - F.col("p.blanks")),
-                    F.col("rows").cast("double"),
-                ).alias("filled_pct"),
+                "nulls",
+                "blanks",
+                "try_divide(100.0D * (rows - nulls - blanks), CAST(rows AS DOUBLE)) AS filled_pct",
             )
         )
     return _union_all(frames)

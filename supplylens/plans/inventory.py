@@ -156,13 +156,12 @@ def snapshot_grid(
 
     The grid is a full product of the three lists by definition. Products are
     the distributed side; the month list and the warehouse master list are
-    combined first (both bounded: a calendar range and a fixed list) and
-    broadcast to every product partition. Snapshot keys outside the grid add
-    no rows.
+    combined first. Spark sizes that combination from its statistics and
+    ships it to every product partition when it is under the broadcast
+    threshold, else it plans a distributed product. Snapshot keys outside the
+    grid add no rows.
     """
-    calendar = F.broadcast(
-        month_end_keys.select("date_key").crossJoin(warehouses.select("warehouse_id"))
-    )
+    calendar = month_end_keys.select("date_key").crossJoin(warehouses.select("warehouse_id"))
     grid = products.select("product_id").crossJoin(calendar)
     present = (
         snapshots.select("date_key", "product_id", "warehouse_id")
