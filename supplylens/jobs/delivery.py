@@ -132,3 +132,8 @@ def approx_distinct_orders_by_month(spark: SparkSession, root: str) -> DataFrame
     raw = read_table(spark, root, "order_lines").select("order_id", "order_date_text")
     dated = with_parsed_order_date(raw).where(F.col("order_date").isNotNull())
     return dashboard.approx_distinct_orders_by_month(dated)
+
+
+def order_line_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with an unparseable order date, counted per raw date text."""
+    return delivery.quarantine_by_date_text(read_table(spark, root, "order_lines"))

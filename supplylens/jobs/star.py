@@ -124,6 +124,20 @@ def warehouse_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def warehouse_on_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse and carrier: on-time % against the carrier's rate over all sites."""
+    cols = ("warehouse_id", "carrier", "on_time_flag", "transit_days")
+    return carriers.warehouse_carrier_on_time(
+        inputs.shipments(spark, root, cols), inputs.table(spark, root, "warehouses")
+    )
+
+
+def supplier_lead_time_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and quarter: actual lead days against the promised lead days."""
+    orders = inputs.orders(spark, root, ("supplier_id", "order_date", "actual_receipt_date"))
+    return procurement.supplier_lead_time_drift(orders, inputs.table(spark, root, "suppliers"))
+
+
 def supplier_risk_score(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: lateness, rejects and lead-time spread combined into a risk score."""
     cols = (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from supplylens.functions.ordering import sort_small
 
@@ -106,3 +107,49 @@ def approx_transit_percentiles(shipments: DataFrame, accuracy: int = 10000) -> D
         )
         .transform(sort_small, "carrier")
     )
+
+
+def warehouse_carrier_on_time(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per warehouse and non-null carrier: on-time % against the carrier's overall rate.
+
+    A carrier that is late from every site is a slow carrier; one that is late
+    from a single site points at that site. ``gap_pts`` is the site's on-time
+    % minus the carrier's on-time % over all sites (known flags only, ties to
+    even). Shipments are counted per warehouse and carrier first; the carrier
+    totals are window sums over those few rows. Shipments of warehouses
+    missing from the master list drop out.
+    """
+    per_site = (
+        shipments.where(F.col("carrier").isNotNull())
+        .groupBy("warehouse_id", "carrier")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.sum(F.col("on_time_flag").cast("long")).alias("_on_time"),
+            F.count("on_time_flag").alias("_flagged"),
+            F.avg("transit_days").alias("_transit"),
+        )
+    )
+    carrier = Window.partitionBy("carrier")
+    site_rate = safe_div(F.col("_on_time"), F.col("_flagged")) * F.lit(100.0)
+    carrier_rate = (
+        safe_div(F.sum("_on_time").over(carrier), F.sum("_flagged").over(carrier)) * F.lit(100.0)
+    )
+    rated = per_site.select(
+        "warehouse_id",
+        "carrier",
+        "shipments",
+        site_rate.alias("_site"),
+        carrier_rate.alias("_carrier"),
+        "_transit",
+    )
+    named = rated.join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
+    return named.select(
+        "warehouse_id",
+        "warehouse_name",
+        "carrier",
+        "shipments",
+        round_half_even(F.col("_site"), 1).alias("on_time_pct"),
+        round_half_even(F.col("_carrier"), 1).alias("carrier_on_time_pct"),
+        round_half_even(F.col("_site") - F.col("_carrier"), 1).alias("gap_pts"),
+        round_half_even(F.col("_transit"), 1).alias("avg_transit_days"),
+    ).transform(sort_small, "warehouse_id", "carrier")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.ordering import sort_small
 
+from supplylens.functions.dates import parse_timestamp
 from supplylens.functions.rounding import exact_sum, mean_pct, round_half_even, safe_div
 
 # Raw order-line columns the delivery reports read.
@@ -244,3 +245,25 @@ def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
         .select("r.*")
         .transform(sort_small, "panel", "label", "metric")
     )
+
+
+def quarantine_by_date_text(order_lines: DataFrame) -> DataFrame:
+    """Distinct order lines whose order date does not parse, counted per raw date text.
+
+    Each unparseable text (NULL text included) gets its line count, distinct
+    orders and lowest order item id, so an export fault can be traced to the
+    lines that carry it. Most lines first, then by text. The distinct-order
+    count is planned as two aggregations, so even one text shared by a large
+    part of the export is counted without gathering its lines in one task.
+    """
+    lines = order_lines.select("order_item_id", "order_id", "order_date_text").distinct()
+    bad = lines.where(parse_timestamp(F.col("order_date_text")).isNull())
+    return (
+        bad.groupBy("order_date_text")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.min("order_item_id").alias("first_order_item_id"),
+        )
+        .orderBy(F.desc("lines"), "order_date_text")
+    )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from supplylens.functions.ordering import sort_small
 
@@ -258,3 +259,48 @@ def supplier_monthly_on_time(orders: DataFrame) -> DataFrame:
         )
         .withColumn("on_time_pct", pct(F.col("on_time"), F.col("received")))
     )
+
+
+def supplier_lead_time_drift(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier and order quarter: actual lead days against the promised lead days.
+
+    Only received orders count. ``drift_days`` is the mean order-to-receipt
+    days minus the supplier's promised lead days (positive: slower than
+    promised), and ``drift_change`` its change from the supplier's previous
+    quarter with received orders (NULL for the first). Orders are aggregated
+    per supplier and quarter before the master join; the previous quarter is
+    a window over one supplier's few quarter rows. Ties to even, 2 decimals.
+    Orders of suppliers missing from the master list drop out.
+    """
+    lead = F.datediff(F.col("actual_receipt_date"), F.col("order_date"))
+    per_quarter = (
+        orders.where(lead.isNotNull())
+        .groupBy(
+            "supplier_id",
+            F.year("order_date").alias("year"),
+            F.quarter("order_date").alias("quarter"),
+        )
+        .agg(F.count(F.lit(1)).alias("received_orders"), F.avg(lead).alias("_lead"))
+    )
+    named = per_quarter.join(
+        suppliers.select("supplier_id", "supplier_name", "promised_lead_days"), "supplier_id"
+    )
+    drift = F.col("_lead") - F.col("promised_lead_days")
+    prior = Window.partitionBy("supplier_id").orderBy("year", "quarter")
+    return (
+        named.withColumn("_drift", drift)
+        .select(
+            "supplier_id",
+            "supplier_name",
+            "year",
+            "quarter",
+            "received_orders",
+            "promised_lead_days",
+            round_half_even(F.col("_lead"), 2).alias("mean_lead_days"),
+            round_half_even(F.col("_drift"), 2).alias("drift_days"),
+            round_half_even(F.col("_drift") - F.lag("_drift").over(prior), 2).alias(
+                "drift_change"
+            ),
+        )
+        .orderBy("supplier_id", "year", "quarter")
+    )
