@@ -124,6 +124,13 @@ def warehouse_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Demand forecast accuracy on the final year of snapshots, per product family."""
+    return planning.forecast_backtest(
+        inputs.snapshots(spark, root), inputs.table(spark, root, "products")
+    )
+
+
 def warehouse_on_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Per warehouse and carrier: on-time % against the carrier's rate over all sites."""
     cols = ("warehouse_id", "carrier", "on_time_flag", "transit_days")

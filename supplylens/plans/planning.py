@@ -335,3 +335,73 @@ def demand_forecast(snapshots: DataFrame, horizon: int = 12, level_months: int =
         round_half_even(index, 4).alias("seasonal_index"),
         round_half_even(F.col("_level") * index, 1).alias("forecast_units"),
     )
+
+
+def forecast_backtest(
+    snapshots: DataFrame, products: DataFrame, holdout_months: int = 12, level_months: int = 12
+) -> DataFrame:
+    """Score ``demand_forecast`` on the last ``holdout_months`` of history, per family.
+
+    The forecast is rebuilt from the snapshots before the held-out months and
+    compared with every held-out snapshot of the same product, warehouse and
+    month (both values known). Per family (NULL family its own row):
+
+    * ``wape``: sum of absolute errors over actual units;
+    * ``bias``: forecast units minus actual units, over actual units;
+    * ``flat_wape``: the same error for the level alone (no seasonal index),
+      so that ``wape`` below ``flat_wape`` means the season adds accuracy.
+
+    Snapshots of products missing from the master list drop out.
+    """
+    if holdout_months < 1:
+        raise ValueError("holdout_months must be at least 1")
+    month = month_index(F.col("date_key"))
+    last = snapshots.select(F.max(month)).scalar()
+    cut = snapshots.withColumn("_cut", last - holdout_months)
+    history = cut.where(month <= F.col("_cut")).drop("_cut")
+    held_out = cut.where(month > F.col("_cut")).select(
+        "product_id", "warehouse_id", "date_key", F.col("units_sold_month").cast("double").alias("_a")
+    )
+    forecast = demand_forecast(history, horizon=holdout_months, level_months=level_months)
+    compared = (
+        held_out.join(forecast, ["product_id", "warehouse_id", "date_key"])
+        .where(F.col("_a").isNotNull() & F.col("forecast_units").isNotNull())
+        .select(
+            "product_id",
+            "warehouse_id",
+            "_a",
+            F.col("forecast_units").alias("_f"),
+            F.col("level").alias("_flat"),
+        )
+    )
+    per_product = compared.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_a").alias("_actual"),
+        F.sum("_f").alias("_forecast"),
+        F.sum(F.abs(F.col("_f") - F.col("_a"))).alias("_err"),
+        F.sum(F.abs(F.col("_flat") - F.col("_a"))).alias("_flat_err"),
+    )
+    per_family = (
+        per_product.join(products.select("product_id", "family"), "product_id")
+        .groupBy("family")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.sum("_n").alias("compared"),
+            F.sum("_actual").alias("_actual"),
+            F.sum("_forecast").alias("_forecast"),
+            F.sum("_err").alias("_err"),
+            F.sum("_flat_err").alias("_flat_err"),
+        )
+    )
+    return per_family.select(
+        "family",
+        "products",
+        "compared",
+        round_half_even(F.col("_actual"), 1).alias("actual_units"),
+        round_half_even(F.col("_forecast"), 1).alias("forecast_units"),
+        round_half_even(safe_div(F.col("_err"), F.col("_actual")), 4).alias("wape"),
+        round_half_even(safe_div(F.col("_forecast") - F.col("_actual"), F.col("_actual")), 4).alias(
+            "bias"
+        ),
+        round_half_even(safe_div(F.col("_flat_err"), F.col("_actual")), 4).alias("flat_wape"),
+    ).transform(sort_small, "family")

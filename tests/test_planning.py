@@ -306,3 +306,78 @@ def test_demand_forecast_follows_the_season(spark):
     assert math.isclose(got[20251231].forecast_units, _round_even(level * 300 / base, 1))
     assert math.isclose(got[20250131].forecast_units, _round_even(level * 100 / base, 1))
     assert got[20251231].months_ahead == 12 and got[20250131].months_ahead == 1
+
+
+def _backtest_brute_force(snapshots, products, holdout=12):
+    def index(key):
+        return key // 10000 * 12 + key // 100 % 100 - 1
+
+    cut = max(index(r["date_key"]) for r in snapshots) - holdout
+    history = [r for r in snapshots if index(r["date_key"]) <= cut]
+    forecast = _forecast_brute_force(history, horizon=holdout)
+    family = {p["product_id"]: p["family"] for p in products}
+    per_product = defaultdict(lambda: [0, 0.0, 0.0, 0.0, 0.0])
+    for r in snapshots:
+        if index(r["date_key"]) <= cut or r["units_sold_month"] is None:
+            continue
+        f = forecast.get((r["product_id"], r["warehouse_id"], r["date_key"]))
+        if f is None or f["forecast_units"] is None:
+            continue
+        a = float(r["units_sold_month"])
+        acc = per_product[r["product_id"]]
+        acc[0] += 1
+        acc[1] += a
+        acc[2] += f["forecast_units"]
+        acc[3] += abs(f["forecast_units"] - a)
+        acc[4] += abs(f["level"] - a)
+    out = defaultdict(lambda: [0, 0, 0.0, 0.0, 0.0, 0.0])
+    for pid, (n, a, f, err, flat) in per_product.items():
+        if pid not in family:
+            continue
+        acc = out[family[pid]]
+        for i, v in enumerate((1, n, a, f, err, flat)):
+            acc[i] += v
+    return {
+        fam: {
+            "products": p, "compared": n, "actual_units": _round_even(a, 1),
+            "forecast_units": _round_even(f, 1),
+            "wape": _round_even(err / a, 4) if a else None,
+            "bias": _round_even((f - a) / a, 4) if a else None,
+            "flat_wape": _round_even(flat / a, 4) if a else None,
+        }
+        for fam, (p, n, a, f, err, flat) in out.items()
+    }
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_forecast_backtest_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    got = _rows(star.forecast_backtest(spark, root))
+    want = _backtest_brute_force(
+        _rows(inputs.snapshots(spark, root)), _rows(inputs.table(spark, root, "products"))
+    )
+    assert {r["family"] for r in got} == set(want)
+    assert [r["family"] for r in got] == sorted(want, key=lambda f: (f is not None, f))
+    for r in got:
+        for name, value in want[r["family"]].items():
+            if isinstance(value, float):
+                assert math.isclose(r[name], value, abs_tol=1e-9), (r["family"], name)
+            else:
+                assert r[name] == value, (r["family"], name)
+
+
+def test_forecast_backtest_is_exact_on_a_repeating_season(spark):
+    # Three identical years of a product selling 100 a month and 300 in December.
+    rows = []
+    for year in (2022, 2023, 2024):
+        for month in range(1, 13):
+            end = dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+            rows.append((int(end.strftime("%Y%m%d")), 1, 5, 300 if month == 12 else 100))
+    snapshots = spark.createDataFrame(
+        rows, "date_key long, warehouse_id long, product_id long, units_sold_month long"
+    )
+    products = spark.createDataFrame([(5, "Seals")], "product_id long, family string")
+    (r,) = planning.forecast_backtest(snapshots, products).collect()
+    assert r.compared == 12 and r.actual_units == 1400.0
+    assert r.wape == 0.0 and r.bias == 0.0
+    assert r.flat_wape > 0.0
