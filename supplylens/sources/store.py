@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})-([A-Za-z0-9_]+)$")
+# Tag of a compacted log version; the number is the last version it covers.
+_COMPACTED = re.compile(r"^upto(\d{8})$")
 
 
 class TableMissing(LookupError):
@@ -96,20 +98,63 @@ class TableStore:
         return self.read(name) if self.latest(name) else None
 
     def read_all(self, name: str, schema) -> DataFrame:
-        """Every committed version of a table together, as one DataFrame.
+        """Every batch of an append-only log together, as one DataFrame.
 
-        Used for append-only tables, where each version holds one batch. Should
-        a batch have been committed twice under the same tag (a replay after a
-        stop between two writes of one batch), only its first version counts.
+        Each version of such a table holds one batch. Should a batch have been
+        committed twice under the same tag (a replay after a stop between two
+        writes of one batch), only its first version counts. After a
+        compaction (``compact``) the compacted version stands for every batch
+        it covers, and only batches committed after those are read with it.
         """
-        first_per_tag: dict[str, str] = {}
-        for v in self.versions(name):
-            first_per_tag.setdefault(v.tag, v.path)
-        paths = list(first_per_tag.values())
+        paths = self.log_paths(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def log_paths(self, name: str) -> list[str]:
+        """Paths making up an append-only log: its latest compaction and later batches."""
+        versions = self.versions(name)
+        base, covered = None, 0
+        for v in versions:
+            m = _COMPACTED.match(v.tag)
+            if m:
+                base, covered = v, int(m.group(1))
+        first_per_tag: dict[str, str] = {}
+        for v in versions:
+            if v.seq > covered and not _COMPACTED.match(v.tag):
+                first_per_tag.setdefault(v.tag, v.path)
+        return ([base.path] if base else []) + list(first_per_tag.values())
+
+    def batches_since_compaction(self, name: str) -> int:
+        """Number of batch paths a read of the log opens besides its compaction."""
+        paths = self.log_paths(name)
+        v = self.latest_compaction(name)
+        return len(paths) - (1 if v else 0)
+
+    def latest_compaction(self, name: str) -> Version | None:
+        found = [v for v in self.versions(name) if _COMPACTED.match(v.tag)]
+        return found[-1] if found else None
+
+    def compact(self, name: str, schema, fold) -> str | None:
+        """Fold an append-only log into one version standing for every batch so far.
+
+        ``fold`` maps the whole log to its compacted rows (for a keyed log,
+        the latest row per key). The new version is tagged with the last
+        version it read, so batches committed while it is written stay in
+        later reads. The log needs one writer of batches at a time. Older
+        versions are kept, as everywhere in the store; returns the new path,
+        or None when there is nothing to fold.
+        """
+        versions = self.versions(name)
+        if not versions:
+            return None
+        covered = versions[-1].seq
+        paths = self.log_paths(name)
+        if len(paths) < 2:
+            return None
+        folded = fold(self.spark.read.schema(schema).parquet(*paths))
+        return self.replace(name, folded, tag=f"upto{covered:08d}")
+
     def replace(
         self,
         name: str,

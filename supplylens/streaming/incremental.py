@@ -5,6 +5,8 @@
   is the latest export per order over the whole log (merge on read). Per-batch
   work is proportional to the batch, and an older export arriving late can
   never replace a newer one, because the newest ``loaded_at`` always wins.
+  Once enough batches pile up, the log is compacted into one version of
+  current orders, so a read opens one table plus the batches after it.
 * Order lines and shipments are de-duplicated by id with streaming state, so
   a repeat arriving in any later batch is dropped; running aggregates are kept
   in streaming state and merged into small result tables by key.
@@ -31,6 +33,9 @@ from supplylens.sources.store import TableStore
 
 ORDERS_LOG = "current_orders_log"
 
+# Batches read on top of the last compaction before the orders log is compacted.
+COMPACT_AFTER = 32
+
 
 def export_stream(
     spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1
@@ -85,9 +90,13 @@ def merge_by_key(
 # -- purchase orders -----------------------------------------------------------
 def stream_purchase_orders(
     spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1, compact_after: int = COMPACT_AFTER,
 ) -> None:
-    """Merge streamed purchase-order exports into the current-orders batch log."""
+    """Merge streamed purchase-order exports into the current-orders batch log.
+
+    After the stream has caught up, the log is compacted when more than
+    ``compact_after`` batches sit on top of its last compaction.
+    """
     store = TableStore(spark, store_root)
 
     def append(batch: DataFrame, tag: str) -> None:
@@ -97,6 +106,16 @@ def stream_purchase_orders(
     run_until_caught_up(
         exports.writeStream.foreachBatch(once_per_batch(store, ORDERS_LOG, append)), checkpoint
     )
+    if store.batches_since_compaction(ORDERS_LOG) > compact_after:
+        compact_orders_log(spark, store_root)
+
+
+def compact_orders_log(spark: SparkSession, store_root: str) -> str | None:
+    """Fold the current-orders log into one version holding the latest export per order."""
+    store = TableStore(spark, store_root)
+    return store.compact(
+        ORDERS_LOG, PURCHASE_ORDERS, lambda log: latest_versions(log, "po_id", "loaded_at")
+    )
 
 
 def read_current_orders(spark: SparkSession, store_root: str) -> DataFrame:

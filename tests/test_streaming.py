@@ -115,3 +115,32 @@ def test_carrier_weekly_stream_matches_batch(spark, scratch):
     expected = carrier_weekly_on_time(ships.distinct()).select(*got.columns).collect()
     ok, msg = rows_equal(got.collect(), expected)
     assert ok, msg
+
+
+def test_compacted_order_log_reads_like_the_full_log(spark, scratch):
+    from supplylens.sources.store import TableStore
+
+    exports = read_table(spark, data_dir("odd"), "purchase_orders")
+    chunks = _chunks(exports, 5)
+    landing, tables, ckpt = (os.path.join(scratch, p) for p in ("landing", "tables", "ckpt"))
+    src = os.path.join(landing, "*")
+    store = TableStore(spark, tables)
+    _land(chunks, landing, 0, 2)
+    incremental.stream_purchase_orders(spark, src, tables, ckpt, compact_after=1)
+    first = store.latest_compaction(incremental.ORDERS_LOG)
+    assert first is not None and store.batches_since_compaction(incremental.ORDERS_LOG) == 0
+    _land(chunks, landing, 2, 4)
+    incremental.stream_purchase_orders(spark, src, tables, ckpt, compact_after=1)
+    second = store.latest_compaction(incremental.ORDERS_LOG)
+    assert second.seq > first.seq
+    # A batch after the last compaction is read on top of it.
+    _land(chunks, landing, 4, 5)
+    incremental.stream_purchase_orders(spark, src, tables, ckpt, compact_after=10)
+    assert store.batches_since_compaction(incremental.ORDERS_LOG) == 1
+    ok, msg = rows_equal(
+        incremental.read_current_orders(spark, tables).collect(), current_orders(exports).collect()
+    )
+    assert ok, msg
+    # Compacting what is already one version writes nothing new.
+    incremental.compact_orders_log(spark, tables)
+    assert incremental.compact_orders_log(spark, tables) is None
