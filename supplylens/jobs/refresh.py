@@ -24,11 +24,14 @@ from supplylens.sources.schemas import PRIMARY_KEYS, SCHEMAS, STAR_TABLES
 from supplylens.sources.store import TableStore
 from supplylens.sources.tables import read_table
 
-# Options of the CSV extract: header row, doubled quotes, fixed timestamp text.
+# Options of the CSV extract: header row, doubled quotes, fixed timestamp text,
+# and texts kept with their leading and trailing blanks.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
