@@ -45,3 +45,23 @@ def floor_at(x: Column, low) -> Column:
     """Lower bound on a number or date that keeps NULL as NULL."""
     low_col = low if isinstance(low, Column) else F.lit(low)
     return F.when(x < low_col, low_col).otherwise(x)
+
+
+def iso_week(d: Column) -> Column:
+    """ISO-8601 week number (weeks start on Monday; week 1 holds the first Thursday)."""
+    return F.weekofyear(d)
+
+
+def weekday(d: Column) -> Column:
+    """Day of the week with Monday as 0 and Sunday as 6."""
+    return F.weekday(d)
+
+
+def month_name(d: Column) -> Column:
+    """Full English month name, such as ``January``."""
+    return F.date_format(d, "MMMM")
+
+
+def day_name(d: Column) -> Column:
+    """Full English day name, such as ``Monday``."""
+    return F.date_format(d, "EEEE")

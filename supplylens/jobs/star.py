@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylens.jobs import inputs
 from supplylens.operators import audit, derive
 from supplylens.operators.joins import products_with_supplier as join_products_suppliers
-from supplylens.plans import carriers, inventory, planning, procurement
+from supplylens.plans import calendar, carriers, inventory, planning, procurement
 from supplylens.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from supplylens.sources.tables import table_path
 
@@ -124,6 +125,16 @@ def warehouse_monthly_stock(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day from the first to the last order or ship date of the exports."""
+    orders = inputs.table(spark, root, "purchase_orders").select(F.col("order_date").alias("d"))
+    ships = inputs.table(spark, root, "shipments").select(F.col("ship_date").alias("d"))
+    bounds = orders.unionByName(ships).select(
+        F.struct(F.min("d").alias("first"), F.max("d").alias("last"))
+    ).scalar()
+    return calendar.calendar(spark, bounds["first"], bounds["last"])
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Demand forecast accuracy on the final year of snapshots, per product family."""
     return planning.forecast_backtest(
