@@ -35,3 +35,33 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_is_a_sorted_limit(spark):
     plan = _plan(star.stockout_watchlist(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def _final_plan(df) -> str:
+    """The executed plan after adaptive execution has settled it."""
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_planning_jobs_pair_no_rows_and_run_no_python(spark):
+    root = data_dir("sf0.01")
+    for job in (star.supplier_risk_score, star.safety_stock_levels, star.demand_forecast,
+                star.forecast_backtest, star.warehouse_on_time_by_carrier,
+                star.supplier_lead_time_drift, star.date_dimension):
+        plan = _final_plan(job(spark, root))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                     "ArrowEvalPython"):
+            assert node not in plan, (job.__name__, node)
+
+
+def test_forecast_reads_the_snapshots_in_one_branch(spark):
+    plan = _final_plan(star.demand_forecast(spark, data_dir("sf0.01")))
+    # One scan for the rows and one for the last month (a scalar subquery);
+    # no join: the seasonal indices travel with each series as an array.
+    assert plan.count("FileScan parquet") <= 2
+    assert "Join" not in plan
+
+
+def test_population_figures_are_scalar_subqueries(spark):
+    plan = _final_plan(star.supplier_risk_score(spark, data_dir("sf0.01")))
+    assert "Subquery" in plan and "CartesianProduct" not in plan
