@@ -150,6 +150,15 @@ def warehouse_on_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def carrier_lane_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse, carrier and ship month: late share, delay and its monthly change."""
+    cols = ("warehouse_id", "carrier", "ship_date", "requested_date", "delivered_date",
+            "on_time_flag")
+    return carriers.lane_monthly_delays(
+        inputs.shipments(spark, root, cols), inputs.table(spark, root, "warehouses")
+    )
+
+
 def supplier_lead_time_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier and quarter: actual lead days against the promised lead days."""
     orders = inputs.orders(spark, root, ("supplier_id", "order_date", "actual_receipt_date"))

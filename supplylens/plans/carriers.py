@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from supplylens.functions.dates import week_start
+from supplylens.functions.dates import week_start, year_month
 from supplylens.functions.ordering import sort_small
 from supplylens.functions.rounding import (
     flag_sum,
@@ -152,3 +152,48 @@ def warehouse_carrier_on_time(shipments: DataFrame, warehouses: DataFrame) -> Da
         round_half_even(F.col("_site") - F.col("_carrier"), 1).alias("gap_pts"),
         round_half_even(F.col("_transit"), 1).alias("avg_transit_days"),
     ).transform(sort_small, "warehouse_id", "carrier")
+
+
+def lane_monthly_delays(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per warehouse, non-null carrier and ship month: lateness of the lane over time.
+
+    ``late_pct`` is the share of flagged shipments not on time (ties to even,
+    1 decimal), ``mean_delay_days`` the mean days past the requested date of
+    the shipments delivered after it, and ``late_pct_change`` the change from
+    the lane's previous month with shipments (NULL for its first), so a lane
+    that degrades shows before the carrier's monthly average moves. Shipments
+    are counted per lane and month first; the previous month is a window over
+    one lane's few month rows. Shipments of unknown warehouses drop out.
+    """
+    delay = F.datediff(F.col("delivered_date"), F.col("requested_date"))
+    per_month = (
+        shipments.where(F.col("carrier").isNotNull())
+        .groupBy("warehouse_id", "carrier", year_month(F.col("ship_date")).alias("ship_month"))
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.count("delivered_date").alias("delivered"),
+            F.count_if(F.col("on_time_flag") == 0).alias("_late"),
+            F.count("on_time_flag").alias("_flagged"),
+            F.avg(F.when(delay > 0, delay)).alias("_delay"),
+        )
+    )
+    late_pct = safe_div(F.col("_late"), F.col("_flagged")) * F.lit(100.0)
+    lane = Window.partitionBy("warehouse_id", "carrier").orderBy("ship_month")
+    named = per_month.join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
+    return (
+        named.withColumn("_late_pct", late_pct)
+        .select(
+            "warehouse_id",
+            "warehouse_name",
+            "carrier",
+            "ship_month",
+            "shipments",
+            "delivered",
+            round_half_even(F.col("_late_pct"), 1).alias("late_pct"),
+            round_half_even(F.col("_delay"), 2).alias("mean_delay_days"),
+            round_half_even(F.col("_late_pct") - F.lag("_late_pct").over(lane), 1).alias(
+                "late_pct_change"
+            ),
+        )
+        .orderBy("warehouse_id", "carrier", "ship_month")
+    )
