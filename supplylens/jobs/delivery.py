@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplylens.jobs import inputs
 from supplylens.operators.order_lines import with_parsed_order_date
-from supplylens.plans import dashboard, delivery
+from supplylens.plans import dashboard, delivery, late_risk
 from supplylens.sources.tables import read_table
 
 # Column groups the reports read; each job keeps only what it needs.
@@ -137,3 +137,9 @@ def approx_distinct_orders_by_month(spark: SparkSession, root: str) -> DataFrame
 def order_line_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with an unparseable order date, counted per raw date text."""
     return delivery.quarantine_by_date_text(read_table(spark, root, "order_lines"))
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """Late risk learned from earlier lines, scored on the last three months of lines."""
+    cols = ("order_id", "late_delivery_risk", *late_risk.RISK_KEYS)
+    return late_risk.late_delivery_model(inputs.lines(spark, root, cols))
