@@ -8,9 +8,9 @@ toward the rate of the level above it by ``prior_lines`` pseudo-lines, so a
 cell seen a few times stays near its parent, and a cell never seen takes its
 parent's rate outright.
 
-Learning is one aggregation of the labelled lines at the finest level; the
-coarser levels are roll-ups of those sums, so a hot cell is combined map-side
-and never gathered in one task. Scoring joins new lines to the four small
+Learning is one rollup aggregation of the labelled lines, which yields every
+level and the overall rate at once; sums are combined map-side, so a hot
+cell is never gathered in one task. Scoring joins new lines to the four small
 rate tables; Spark decides per table whether to broadcast it.
 """
 
@@ -42,25 +42,35 @@ def late_rate_tables(
     labelled = history.where(F.col(LATE).isNotNull()).select(
         *keys, F.col(LATE).cast("double").alias("_y")
     )
-    overall = labelled.select(F.avg("_y")).scalar()
-    finest = labelled.groupBy(*keys).agg(
-        F.sum("_y").alias("_late"), F.count(F.lit(1)).alias("_n")
+    n_keys = len(keys)
+    # One aggregation gives every level: rollup over the keys, coarsest
+    # first, with grouping_id telling which trailing keys were rolled up.
+    sums = labelled.rollup(*keys).agg(
+        F.sum("_y").alias("_late"),
+        F.count(F.lit(1)).alias("_n"),
+        F.grouping_id(*keys).alias("_gid"),
     )
+
+    def level_sums(i: int) -> DataFrame:
+        rolled_up = (1 << (n_keys - i)) - 1
+        return sums.where(F.col("_gid") == rolled_up).select(*keys[:i], "_late", "_n")
+
+    overall = level_sums(0).select(F.col("_late") / F.col("_n")).scalar()
     w = F.lit(float(prior_lines))
     tables: list[DataFrame] = []
     parent: DataFrame | None = None
-    for i in range(1, len(keys) + 1):
+    for i in range(1, n_keys + 1):
         level = list(keys[:i])
-        sums = finest.groupBy(*level).agg(F.sum("_late").alias("_late"), F.sum("_n").alias("_n"))
+        cells = level_sums(i)
         if parent is None:
             prior = overall
-            joined = sums
+            joined = cells
         else:
             up = parent.select(
                 *[F.col(k).alias(f"_p_{k}") for k in level[:-1]], F.col(f"_rate{i - 1}")
             )
-            cond = [sums[k].eqNullSafe(up[f"_p_{k}"]) for k in level[:-1]]
-            joined = sums.join(up, cond).drop(*[f"_p_{k}" for k in level[:-1]])
+            cond = [cells[k].eqNullSafe(up[f"_p_{k}"]) for k in level[:-1]]
+            joined = cells.join(up, cond).drop(*[f"_p_{k}" for k in level[:-1]])
             prior = F.col(f"_rate{i - 1}")
         rate = (F.col("_late") + w * prior) / (F.col("_n") + w)
         table = joined.select(*level, rate.alias(f"_rate{i}"))
