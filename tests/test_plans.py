@@ -47,7 +47,8 @@ def test_planning_jobs_pair_no_rows_and_run_no_python(spark):
     root = data_dir("sf0.01")
     for job in (star.supplier_risk_score, star.safety_stock_levels, star.demand_forecast,
                 star.forecast_backtest, star.warehouse_on_time_by_carrier,
-                star.supplier_lead_time_drift, star.date_dimension):
+                star.supplier_lead_time_drift, star.date_dimension, star.carrier_lane_delay,
+                delivery.late_delivery_model):
         plan = _final_plan(job(spark, root))
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                      "ArrowEvalPython"):
