@@ -222,13 +222,15 @@ def safety_stock_levels(
             .alias("_lead_sd"),
         )
     )
-    product_lead = products.select("product_id", "product_name", "family", "primary_supplier_id").join(
-        lead, "primary_supplier_id", "left"
-    )
+    product_lead = products.select(
+        "product_id", "product_name", "family", "primary_supplier_id"
+    ).join(lead, "primary_supplier_id", "left")
     joined = demand.join(product_lead, "product_id")
     months = F.col("_lead") / F.lit(DAYS_PER_MONTH)
     months_sd = F.col("_lead_sd") / F.lit(DAYS_PER_MONTH)
-    variance = months * F.col("_sd") * F.col("_sd") + F.col("_d") * F.col("_d") * months_sd * months_sd
+    demand_part = months * F.col("_sd") * F.col("_sd")
+    lead_part = F.col("_d") * F.col("_d") * months_sd * months_sd
+    variance = demand_part + lead_part
     safety = F.lit(z) * F.sqrt(variance)
     return joined.select(
         "product_id",
@@ -359,8 +361,9 @@ def forecast_backtest(
     last = snapshots.select(F.max(month)).scalar()
     cut = snapshots.withColumn("_cut", last - holdout_months)
     history = cut.where(month <= F.col("_cut")).drop("_cut")
+    actual = F.col("units_sold_month").cast("double").alias("_a")
     held_out = cut.where(month > F.col("_cut")).select(
-        "product_id", "warehouse_id", "date_key", F.col("units_sold_month").cast("double").alias("_a")
+        "product_id", "warehouse_id", "date_key", actual
     )
     forecast = demand_forecast(history, horizon=holdout_months, level_months=level_months)
     compared = (
