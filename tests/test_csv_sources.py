@@ -147,3 +147,37 @@ def test_order_lines_csv_missing_a_declared_column_is_rejected(spark, scratch):
     _write_csv(stored, path)
     with pytest.raises(CsvLayoutError):
         read_order_lines_csv(spark, path)
+
+
+# Headers of the published wide order-line export, in file order.
+EXPORT_HEADERS = (
+    "Type", "Days for shipping (real)", "Days for shipment (scheduled)", "Benefit per order",
+    "Sales per customer", "Delivery Status", "Late_delivery_risk", "Category Id",
+    "Category Name", "Customer City", "Customer Country", "Customer Email", "Customer Fname",
+    "Customer Id", "Customer Lname", "Customer Password", "Customer Segment", "Customer State",
+    "Customer Street", "Customer Zipcode", "Department Id", "Department Name", "Latitude",
+    "Longitude", "Market", "Order City", "Order Country", "Order Customer Id",
+    "order date (DateOrders)", "Order Id", "Order Item Cardprod Id", "Order Item Discount",
+    "Order Item Discount Rate", "Order Item Id", "Order Item Product Price",
+    "Order Item Profit Ratio", "Order Item Quantity", "Sales", "Order Item Total",
+    "Order Profit Per Order", "Order Region", "Order State", "Order Status", "Order Zipcode",
+    "Product Card Id", "Product Category Id", "Product Description", "Product Image",
+    "Product Name", "Product Price", "Product Status", "shipping date (DateOrders)",
+    "Shipping Mode",
+)
+
+
+def test_export_headers_cover_every_declared_column():
+    mapped = [header_to_column(h) for h in EXPORT_HEADERS]
+    assert len(set(mapped)) == len(mapped)
+    assert set(SCHEMAS["order_lines"].names) <= set(mapped)
+
+
+def test_badly_typed_star_value_fails_the_read(spark, scratch):
+    # A made-up supplier file whose lead time is not a number.
+    path = os.path.join(scratch, "suppliers.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("SupplierID,SupplierName,Country,ReliabilityScore,PromisedLeadDays,DefectRate\n")
+        f.write("1,Made-up Parts,USA,0.9,seven,0.01\n")
+    with pytest.raises(Exception, match="(?i)cast|malformed|invalid"):
+        read_star_csv(spark, path, "suppliers").collect()
