@@ -16,8 +16,22 @@ from pyspark.sql import functions as F
 from supplylens.llm.decontamination import contamination
 from supplylens.llm.jaccard_join import near_duplicate_groups
 from supplylens.llm.language import identify_language, learn_languages
+from supplylens.llm.licenses import license_notices
+from supplylens.llm.main_text import extract_main_text
 from supplylens.llm.packing import pack_documents
+from supplylens.llm.quality import base_failed, learn_rules, text_statistics, verdict
+from supplylens.llm.storage import checkpointed
 from supplylens.llm.toxicity import learn_toxicity, score_toxicity
+from supplylens.llm.url_filter import HostRule, judge_urls
+
+HOST_RULES = [
+    HostRule("net", "/", allow=False),
+    HostRule("example.net", "/en/", allow=True),
+    HostRule("example.com", "/de/", allow=False),
+    HostRule("org", "/fr/", allow=True),
+]
+#: The number that ends a page's path is the id of the document made from the page.
+DOCUMENT_NUMBER = r"/(\d{1,18})(?:\.html)?/?(?:[?#]|$)"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,6 +48,37 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its url: host rules first, then what its path template leads to.
+
+    A page is known to be good if the document made from it is labelled so and is not toxic.
+    """
+    pages = table(spark, root, "pages").select("page_id", "url")
+    number = F.regexp_extract("url", DOCUMENT_NUMBER, 1).try_cast("long")
+    good = (F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))
+    labels = table(spark, root, "labels").select("doc_id", good.cast("int").alias("good"))
+    labels = pages.select("url", number.alias("doc_id")).join(labels, "doc_id")
+    return judge_urls(pages, HOST_RULES, labels)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(table(spark, root, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep: fixed base rules, then rules learned from labelled documents."""
+    statistics = checkpointed(text_statistics(table(spark, root, "documents")))
+    rules = learn_rules(statistics, table(spark, root, "labels"))
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return statistics.select(*names, base_failed().alias("base_failed"), verdict(rules).alias("kept"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_notices(table(spark, root, "documents"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
     return near_duplicate_groups(table(spark, root, "documents"))
