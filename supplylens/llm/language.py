@@ -23,7 +23,7 @@ from supplylens.llm.words import ALPHANUMERIC, Words, find_words, mixed, runs, t
 FEATURES = 1 << 17
 #: Bounds of the sample that the model is fitted to.
 MAX_DOCUMENTS = 2_000
-MAX_CHARS = 6_000_000
+MAX_CHARS = 2_000_000
 UNKNOWN = "und"
 
 
