@@ -20,7 +20,7 @@ from supplylens.llm.licenses import license_notices
 from supplylens.llm.main_text import extract_main_text
 from supplylens.llm.packing import pack_documents
 from supplylens.llm.quality import base_failed, learn_rules, text_statistics, verdict
-from supplylens.llm.storage import checkpointed
+from supplylens.llm.storage import checkpointed, small_batches
 from supplylens.llm.toxicity import learn_toxicity, score_toxicity
 from supplylens.llm.url_filter import HostRule, judge_urls
 
@@ -35,6 +35,7 @@ DOCUMENT_NUMBER = r"/(\d{1,18})(?:\.html)?/?(?:[?#]|$)"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -63,36 +63,41 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities given its chain, and the expected transition counts.
 
-    All chains advance together, longest first, so each step is one array operation.
+    All chains advance together, longest first. Words are laid out by their place in the chain, so each
+    step works on neighbouring rows. Rows are rescaled every few steps, which changes no ratio.
     """
-    local = np.exp(emission - emission.max(axis=1, keepdims=True, initial=-np.inf)) + 1e-12
-    moves = np.exp(transition)
     order = np.argsort(-length, kind="stable")
-    first, length = first[order], length[order]
-    longest = int(length[0]) if len(length) else 0
-    active = np.searchsorted(-length, -np.arange(longest), side="left")
-    alpha = np.empty_like(local)
-    now = None
-    for t in range(longest):
-        at = first[: active[t]] + t
-        now = local[at] if t == 0 else (now[: active[t]] @ moves) * local[at]
-        now /= now.sum(axis=1, keepdims=True)
-        alpha[at] = now
-    out = np.empty_like(local)
-    pairs = np.zeros_like(moves)
-    beta = np.ones((len(first), local.shape[1]))
-    for t in range(longest - 1, -1, -1):
-        k = active[t]
-        at = first[:k] + t
-        both = alpha[at] * beta[:k]
-        out[at] = both / both.sum(axis=1, keepdims=True)
-        if t:
-            ahead = local[at] * beta[:k]
-            back = ahead @ moves.T
-            before = alpha[at - 1]
-            pairs += moves * (before.T @ (ahead / (before * back).sum(axis=1, keepdims=True)))
-            beta[:k] = back / back.sum(axis=1, keepdims=True)
-    return out, pairs
+    size = length[order]
+    active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
+    begin = np.cumsum(active) - active
+    place = runs(np.zeros(len(size), np.int64), size)
+    rank = np.repeat(np.arange(len(size)), size)
+    word = runs(first[order], size)
+    at = begin[place] + rank
+    local = np.empty((len(at), emission.shape[1]))
+    local[at] = np.exp(emission - emission.max(axis=1, keepdims=True, initial=-np.inf))[word] + 1e-12
+    moves = np.exp(transition)
+    ahead, back = local.copy(), np.ones_like(local)
+    steps = list(zip(begin[:-1].tolist(), begin[1:].tolist(), active[1:].tolist(), strict=True))
+    for t, (last, now, k) in enumerate(steps):
+        rows = ahead[now : now + k]
+        rows *= ahead[last : last + k] @ moves
+        if t % 8 == 0:
+            rows /= rows.sum(axis=1, keepdims=True)
+    for t, (now, after, k) in enumerate(reversed(steps)):
+        rows = back[now : now + k]
+        np.matmul(local[after : after + k] * back[after : after + k], moves.T, out=rows)
+        if t % 8 == 0:
+            rows /= rows.sum(axis=1, keepdims=True)
+    both = ahead * back
+    both /= both.sum(axis=1, keepdims=True)
+    out = np.empty_like(both)
+    out[word] = both[at]
+    later = place > 0
+    to = at[later]
+    x, y = ahead[begin[place[later] - 1] + rank[later]], local[to] * back[to]
+    z = ((x @ moves) * y).sum(axis=1, keepdims=True)
+    return out, moves * ((x / z).T @ y)
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.session import run_dir, shared_dir
@@ -11,6 +11,11 @@ from supplylens.session import run_dir, shared_dir
 SMALL_IDS = 2_000_000
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send this session's rows to Python in small batches: texts can be long, and workers are many."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame``, computed once and kept in the cluster's shared checkpoint folder."""
     context = frame.sparkSession.sparkContext

@@ -114,6 +114,7 @@ def text_slices(
     _, where, data = column.buffers()
     offsets = np.frombuffer(where, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    pa.default_memory_pool().release_unused()
     low = 0
     while low < len(column):
         high = int(np.searchsorted(offsets, offsets[low] + limit, side="right")) - 1
