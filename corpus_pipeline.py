@@ -14,7 +14,7 @@ from supplylens.llm.jaccard_join import near_duplicate_groups
 from supplylens.llm.jobs import id_part, table, tokenizer_file
 from supplylens.llm.language import UNKNOWN, identify_language, learn_languages
 from supplylens.llm.packing import pack_documents
-from supplylens.llm.storage import stored, without_ids
+from supplylens.llm.storage import small_batches, stored, without_ids
 from supplylens.llm.toxicity import learn_toxicity, score_toxicity
 
 #: A document is kept if at least this share of its words is in one language.
@@ -23,6 +23,7 @@ MIN_LANGUAGE_SHARE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters or without a main language."""
+    small_batches(spark)
     found = identify_language(docs, learn_languages(docs))
     low = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE)
     return without_ids(docs, found.where(low))
