@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Text layout of order timestamps in the raw order-line export.
 ORDER_DATE_FORMAT = "M/d/yyyy H:mm"
+# Characters trimmed from dates: ASCII white space and the no-break space.
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
 
 
 def parse_timestamp(text: Column, fmt: str = ORDER_DATE_FORMAT) -> Column:
@@ -16,7 +18,7 @@ def parse_timestamp(text: Column, fmt: str = ORDER_DATE_FORMAT) -> Column:
     ``to_timestamp_ntz`` then reads the wall-clock time without any session
     time zone, so no local daylight-saving gap can shift it.
     """
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     valid = F.try_to_timestamp(trimmed, F.lit(fmt)).isNotNull()
     return F.when(valid, F.to_timestamp_ntz(trimmed, F.lit(fmt)))
 

@@ -212,36 +212,39 @@ def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
             F.col(metric).cast("double").alias("value"),
         )
 
-    overall = agg.where(F.col("_gid") == 7).select(
-        F.explode(F.array(row("overall", F.lit("all"), "late_pct"))).alias("r")
+    mode, market, department = (F.col(d) for d in dims)
+    largest = Window.partitionBy("_gid").orderBy(
+        department.isNull(), F.desc("sales_millions"), "department_name"
     )
-    mode = agg.where((F.col("_gid") == 3) & F.col("shipping_mode").isNotNull()).select(
-        F.explode(
+    ranked = agg.withColumn("_rank", F.row_number().over(largest))
+    panels = (
+        F.when(F.col("_gid") == 7, F.array(row("overall", F.lit("all"), "late_pct")))
+        .when(
+            (F.col("_gid") == 3) & mode.isNotNull(),
             F.array(
-                row("schedule", F.col("shipping_mode"), "avg_scheduled_days"),
-                row("schedule", F.col("shipping_mode"), "avg_actual_days"),
-                row("late_by_mode", F.col("shipping_mode"), "late_pct"),
-            )
-        ).alias("r")
-    )
-    market = agg.where((F.col("_gid") == 5) & F.col("market").isNotNull()).select(
-        F.explode(F.array(row("late_by_market", F.col("market"), "late_pct"))).alias("r")
-    )
-    departments = (
-        agg.where((F.col("_gid") == 6) & F.col("department_name").isNotNull())
-        .orderBy(F.desc("sales_millions"), "department_name")
-        .limit(k)
-        .select(
-            F.explode(
-                F.array(row("top_departments", F.col("department_name"), "sales_millions"))
-            ).alias("r")
+                row("schedule", mode, "avg_scheduled_days"),
+                row("schedule", mode, "avg_actual_days"),
+                row("late_by_mode", mode, "late_pct"),
+            ),
+        )
+        .when((F.col("_gid") == 5) & market.isNotNull(), F.array(row("late_by_market", market, "late_pct")))
+        .when(
+            (F.col("_gid") == 6) & department.isNotNull() & (F.col("_rank") <= k),
+            F.array(row("top_departments", department, "sales_millions")),
         )
     )
+    rows = ranked.select(F.explode(panels).alias("r")).select("r.*")
+    # Without any line, grouping sets have no rows, but the overall row is still there.
+    overall = lines.sparkSession.range(1).select(
+        F.lit("overall").alias("panel"),
+        F.lit("all").alias("label"),
+        F.lit("late_pct").alias("metric"),
+        F.lit(None).cast("double").alias("value"),
+    )
     return (
-        overall.unionByName(mode)
-        .unionByName(market)
-        .unionByName(departments)
-        .select("r.*")
+        rows.unionByName(overall)
+        .groupBy("panel", "label", "metric")
+        .agg(F.max("value").alias("value"))
         .transform(sort_small, "panel", "label", "metric")
     )
 

@@ -2,8 +2,8 @@
 
 Each export is one parquet dataset named ``<table>.parquet`` under a root
 folder. Tables are read by column name with their declared schema, so a file
-that lacks a declared column is rejected up front, and a column whose values do
-not fit the declared type fails when the rows are read.
+that lacks a declared column, or stores one with a type that does not fit, is
+rejected before any row is read.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylens.sources.schemas import RAW_TABLES, SCHEMAS
 
-# Column lists of stored datasets already checked in this application, by
-# (application id, path). Inferring a parquet schema runs a small Spark job,
-# so each dataset is inspected once per application.
-_checked_columns: dict[tuple[str, str], tuple[str, ...]] = {}
+# Stored types that hold the same values as a declared type, besides the type itself.
+_WIDENS = {
+    "bigint": {"int", "smallint", "tinyint"},
+    "int": {"smallint", "tinyint"},
+    "double": {"float"},
+    "timestamp": {"timestamp_ntz"},
+    "timestamp_ntz": {"timestamp"},
+}
 
 
 class SchemaMismatch(ValueError):
@@ -30,22 +34,34 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one export with its declared schema.
 
-    The file's own column list is checked first (a metadata read, done once per
-    dataset and application); the data is then scanned lazily with the
-    declared types, so Spark pushes filters and prunes columns as usual.
+    The stored columns and types are compared with it on every call (a metadata read), because an
+    export can be replaced at any time; the data is then scanned lazily with the declared types, so
+    Spark pushes filters and prunes columns as usual.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _checked_columns:
-        _checked_columns[key] = tuple(spark.read.parquet(path).columns)
-    stored = _checked_columns[key]
+    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
     missing = [c for c in schema.names if c not in stored]
     if missing:
         raise SchemaMismatch(f"{name}: missing columns {missing} in {path}")
+    wrong = [
+        f"{f.name} is {stored[f.name]}, not {f.dataType.simpleString()}"
+        for f in schema
+        if not _fits(stored[f.name], f.dataType.simpleString())
+    ]
+    if wrong:
+        raise SchemaMismatch(f"{name}: {'; '.join(wrong)} in {path}")
     return spark.read.schema(schema).parquet(path)
 
 
+def _fits(stored: str, declared: str) -> bool:
+    """Whether every value of the stored type is one of the declared type."""
+    if stored.startswith("decimal") and declared.startswith("decimal"):
+        (p, s), (q, t) = (map(int, x[8:-1].split(",")) for x in (stored, declared))
+        return s <= t and p - s <= q - t
+    return stored == declared or stored in _WIDENS.get(declared, ())
+
+
 def load_tables(
     spark: SparkSession, root: str, names: tuple[str, ...] = RAW_TABLES
 ) -> dict[str, DataFrame]:

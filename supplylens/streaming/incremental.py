@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +55,41 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+class StoreOwnedByOtherStream(RuntimeError):
+    """The table was built from another checkpoint, whose state this stream doesn't have."""
+
+
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave a checkpoint when its stream first started."""
+    text = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(text)["id"].replace("-", "")
+
+
 def once_per_batch(
-    store: TableStore, name: str, write: Callable[[DataFrame, str], None]
+    store: TableStore,
+    name: str,
+    write: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    several_checkpoints: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer so that a replayed batch id writes nothing."""
+    """Wrap a batch writer so that a replayed batch writes nothing.
+
+    A batch is known by its checkpoint and its number there, because every new checkpoint counts
+    from 0 again. Tables that depend on streaming state accept batches of one checkpoint only; a
+    second one raises ``StoreOwnedByOtherStream`` unless ``several_checkpoints`` is set.
+    """
+    owner: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch{batch_id}"
-        if not store.has_tag(name, tag):
+        if not owner:
+            owner.append(checkpoint_id(store.spark, checkpoint))
+        tags = {version.tag for version in store.versions(name)}
+        if not several_checkpoints and any(not t.startswith(f"{owner[0]}_") for t in tags):
+            raise StoreOwnedByOtherStream(
+                f"{name} in {store.root} was written from another checkpoint than {checkpoint}"
+            )
+        tag = f"{owner[0]}_batch{batch_id}"
+        if tag not in tags:
             write(batch, tag)
 
     return handle
@@ -94,6 +122,8 @@ def stream_purchase_orders(
 ) -> None:
     """Merge streamed purchase-order exports into the current-orders batch log.
 
+    Streams with different checkpoints may feed one log, as the latest export of an order wins.
+
     After the stream has caught up, the log is compacted when more than
     ``compact_after`` batches sit on top of its last compaction.
     """
@@ -104,7 +134,10 @@ def stream_purchase_orders(
 
     exports = export_stream(spark, source_dir, "purchase_orders", max_files_per_trigger)
     run_until_caught_up(
-        exports.writeStream.foreachBatch(once_per_batch(store, ORDERS_LOG, append)), checkpoint
+        exports.writeStream.foreachBatch(
+            once_per_batch(store, ORDERS_LOG, append, checkpoint, several_checkpoints=True)
+        ),
+        checkpoint,
     )
     if store.batches_since_compaction(ORDERS_LOG) > compact_after:
         compact_orders_log(spark, store_root)
@@ -175,7 +208,7 @@ def order_line_stream_extract(
 
     lines = _new_lines(spark, source_dir, max_files_per_trigger)
     run_until_caught_up(
-        lines.writeStream.foreachBatch(once_per_batch(store, "order_line_extract", append)),
+        lines.writeStream.foreachBatch(once_per_batch(store, "order_line_extract", append, checkpoint)),
         checkpoint,
     )
     return store.read_all("order_line_extract", EXTRACT_SCHEMA)
@@ -202,7 +235,7 @@ def late_rate_trend_stream(
 
     run_until_caught_up(
         monthly.writeStream.outputMode("update").foreachBatch(
-            once_per_batch(store, "late_rate_trend", merge)
+            once_per_batch(store, "late_rate_trend", merge, checkpoint)
         ),
         checkpoint,
     )
@@ -237,7 +270,7 @@ def carrier_weekly_on_time_stream(
 
     run_until_caught_up(
         weekly.writeStream.outputMode("update").foreachBatch(
-            once_per_batch(store, "carrier_weekly_on_time", merge)
+            once_per_batch(store, "carrier_weekly_on_time", merge, checkpoint)
         ),
         checkpoint,
     )

@@ -10,6 +10,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -144,3 +146,32 @@ def test_compacted_order_log_reads_like_the_full_log(spark, scratch):
     # Compacting what is already one version writes nothing new.
     incremental.compact_orders_log(spark, tables)
     assert incremental.compact_orders_log(spark, tables) is None
+
+
+def test_orders_of_two_checkpoints_all_arrive(spark, scratch):
+    exports = read_table(spark, data_dir("odd"), "purchase_orders")
+    chunks = _chunks(exports, 2)
+    tables = os.path.join(scratch, "tables")
+    for k in range(2):
+        landing = os.path.join(scratch, f"landing{k}")
+        _land([chunks[k]], landing, 0, 1)
+        incremental.stream_purchase_orders(
+            spark, os.path.join(landing, "*"), tables, os.path.join(scratch, f"checkpoint{k}"))
+    ok, msg = rows_equal(
+        incremental.read_current_orders(spark, tables).collect(), current_orders(exports).collect()
+    )
+    assert ok, msg
+
+
+@pytest.mark.parametrize("table, job", [
+    ("order_lines", incremental.order_line_stream_extract),
+    ("order_lines", incremental.late_rate_trend_stream),
+    ("shipments", incremental.carrier_weekly_on_time_stream),
+])
+def test_stateful_streams_refuse_a_second_checkpoint(spark, scratch, table, job):
+    landing = os.path.join(scratch, "landing")
+    _land(_chunks(read_table(spark, data_dir("odd"), table), 1), landing, 0, 1)
+    tables = os.path.join(scratch, "tables")
+    job(spark, os.path.join(landing, "*"), tables, os.path.join(scratch, "first"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job(spark, os.path.join(landing, "*"), tables, os.path.join(scratch, "second"))
