@@ -43,25 +43,27 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     parents = messages.join(known, "parent").select("message", F.col("parent").alias("above"))
     nodes = messages.select("message", "tree", F.coalesce("score", F.lit(0.0)).cast("double").alias("sum"))
     jumps = checkpointed(nodes.join(parents, "message", "left").withColumn("steps", F.lit(1).cast("long")))
-    levels = [jumps]
+    levels = []
     limit = messages.count()
-    while not jumps.where("above is not null").isEmpty() and 1 << (len(levels) - 1) <= limit:
+    while 1 << len(levels) <= 2 * limit:
+        under = jumps.where("above is not null")  # messages that have not reached their root yet
+        if under.isEmpty():
+            break
+        levels.append(under)
         further = jumps.select(
             F.col("message").alias("above"),
             F.col("above").alias("next"),
             F.col("sum").alias("more"),
             F.col("steps").alias("far"),
         )
-        jumps = checkpointed(
-            jumps.join(further, "above", "left").select(
-                "message",
-                "tree",
-                (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"),
-                F.col("next").alias("above"),
-                (F.col("steps") + F.coalesce("far", F.lit(0))).alias("steps"),
-            )
+        moved = under.join(further, "above").select(
+            "message",
+            "tree",
+            (F.col("sum") + F.col("more")).alias("sum"),
+            F.col("next").alias("above"),
+            (F.col("steps") + F.col("far")).alias("steps"),
         )
-        levels.append(jumps)
+        jumps = jumps.where("above is null").unionByName(checkpointed(moved))
     answered = parents.select(F.col("above").alias("message")).distinct()
     leaves = jumps.where("above is null").join(answered, "message", "left_anti")
     rank = F.struct(F.col("sum") / F.col("steps"), "steps", "message")
@@ -71,8 +73,8 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
         order = Window.partitionBy("tree").orderBy(rank.desc())
         chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     paths = chosen.select(F.col("message").alias("leaf"), "message")
-    for level in reversed(levels[:-1]):  # from the longest jumps to single steps
-        up = level.where("above is not null").select("message", "above")
+    for level in reversed(levels):  # from the longest jumps to single steps
+        up = level.select("message", "above")
         above = paths.join(up, "message").select("leaf", F.col("above").alias("message"))
         paths = checkpointed(paths.unionByName(above))
     depth = jumps.select("message", F.col("steps").alias("depth"))
