@@ -58,4 +58,9 @@ def exact_sum(c: Column, scale: int = 6) -> Column:
     is taken at ``scale`` decimals (amounts are cents, so nothing is lost),
     summed exactly, and converted once; NULL when there is no value.
     """
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return exact_parts(c, scale).cast("double")
+
+
+def exact_parts(c: Column, scale: int = 6) -> Column:
+    """The same sum still as a decimal, to be added up further without loss."""
+    return F.sum(c.cast(f"decimal(38,{scale})"))

@@ -20,9 +20,10 @@ from supplylens.operators.derive import snapshot_is_valid
 from supplylens.operators.order_lines import EXTRACT_SCHEMA, split_order_lines
 from supplylens.plans import carriers, dashboard, inventory, procurement
 from supplylens.session import run_dir
+from supplylens.sources.csv_files import ORDER_LINE_ENCODING, read_order_lines_csv, read_star_csv
 from supplylens.sources.schemas import PRIMARY_KEYS, SCHEMAS, STAR_TABLES
 from supplylens.sources.store import TableStore
-from supplylens.sources.tables import read_table
+from supplylens.sources.tables import load_tables, read_table
 
 # Options of the CSV extract: header row, doubled quotes, fixed timestamp text,
 # and texts kept with their leading and trailing blanks.
@@ -48,9 +49,38 @@ def load_star_tables(spark: SparkSession, root: str, store_root: str | None = No
     table are returned as (tbl, rows). Nothing is dropped or de-duplicated.
     """
     store = _store(spark, store_root, "load_star_tables")
-    for name in STAR_TABLES:
-        store.replace(name, read_table(spark, root, name))
-    stored = {name: store.read(name) for name in STAR_TABLES}
+    return _load_and_audit(store, load_tables(spark, root, STAR_TABLES))
+
+
+def load_star_csv(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The same load for exports that arrive as CSV, one ``<table>.csv`` per table in ``folder``.
+
+    Columns are taken by position; see ``read_star_csv``.
+    """
+    store = _store(spark, store_root, "load_star_csv")
+    tables = {n: read_star_csv(spark, f"{folder.rstrip('/')}/{n}.csv", n) for n in STAR_TABLES}
+    return _load_and_audit(store, tables)
+
+
+def load_order_lines_csv(
+    spark: SparkSession,
+    path: str,
+    store_root: str | None = None,
+    encoding: str = ORDER_LINE_ENCODING,
+) -> DataFrame:
+    """Store a wide order-line CSV as the typed table ``order_lines`` and return it.
+
+    Only the declared columns are kept. Nothing is dropped or de-duplicated.
+    """
+    store = _store(spark, store_root, "load_order_lines_csv")
+    store.replace("order_lines", read_order_lines_csv(spark, path, encoding))
+    return store.read("order_lines")
+
+
+def _load_and_audit(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    for name, df in tables.items():
+        store.replace(name, df)
+    stored = {name: store.read(name) for name in tables}
     keyed = {n: (df, PRIMARY_KEYS[n]) for n, df in stored.items() if n in PRIMARY_KEYS}
     store.replace("load_duplicate_keys", audit.duplicate_keys(keyed))
     store.replace("load_row_counts", audit.table_row_counts(stored))
@@ -138,16 +168,20 @@ KPI_PACK = (
 def kpi_pack_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Compute and store the seven star-schema reports from one read of the inputs.
 
-    Current orders are built once and stored, and every order report reads the
-    stored copy; each report then replaces its stored table. Returns
+    Every input that several reports share is cleaned and stored first, and the
+    reports read the stored copies, so an export that arrives meanwhile cannot
+    mix versions; each report then replaces its stored table. Returns
     (report, rows) from the stored reports.
     """
     store = _store(spark, store_root, "kpi_pack_refresh")
-    store.replace("current_purchase_orders", current_orders(read_table(spark, root, "purchase_orders")))
-    orders = store.read("current_purchase_orders")
-    suppliers = read_table(spark, root, "suppliers")
-    products = read_table(spark, root, "products")
-    snaps = inputs.snapshots(spark, root)
+    shared = {
+        "current_purchase_orders": current_orders(read_table(spark, root, "purchase_orders")),
+        "inventory_snapshots": inputs.snapshots(spark, root),
+        **load_tables(spark, root, ("suppliers", "products")),
+    }
+    for name, df in shared.items():
+        store.replace(name, df)
+    orders, snaps, suppliers, products = (store.read(name) for name in shared)
     reports = {
         "supplier_scorecard": procurement.supplier_scorecard(orders, suppliers),
         "on_time_by_quarter": procurement.on_time_by_quarter(orders),

@@ -135,6 +135,12 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return calendar.calendar(spark, bounds["first"], bounds["last"])
 
 
+def on_time_by_calendar_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Inbound on-time rate by year and quarter, joined through the date dimension."""
+    orders = inputs.orders(spark, root, ("order_date", "on_time_flag"))
+    return calendar.on_time_by_calendar_quarter(orders, date_dimension(spark, root))
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Demand forecast accuracy on the final year of snapshots, per product family."""
     return planning.forecast_backtest(

@@ -135,28 +135,22 @@ def scheduled_vs_actual(lines: DataFrame) -> DataFrame:
 
 
 def _late_rate_by_dimension(lines: DataFrame, dims: tuple[str, ...]) -> DataFrame:
-    """Unrounded late % for each value of each dimension, in one aggregation.
+    """Unrounded late % for each value of each dimension, from one pass over the lines.
 
-    One grouping-sets pass serves all dimensions, so the lines are shuffled
-    once however many dimensions are asked for.
+    The lines are counted once per combination of values; the few combinations
+    are then added up for each dimension.
     """
-    gid = F.grouping_id(*[F.col(d) for d in dims])
-    agg = lines.groupingSets([[d] for d in dims], *dims).agg(
-        gid.alias("_gid"), mean_pct(_late()).alias("late_pct")
+    counts = lines.groupBy(*dims).agg(
+        F.sum(_late().cast("long")).alias("_late"), F.count(_late()).alias("_known")
+    )
+    members = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])
+    return (
+        counts.select(F.explode(members).alias("m"), "_late", "_known")
+        .select("m.*", "_late", "_known")
+        .where(F.col("value").isNotNull())
+        .groupBy("dimension", "value")
+        .agg((safe_div(F.sum("_late"), F.sum("_known")) * F.lit(100.0)).alias("late_pct"))
     )
-    n = len(dims)
-    parts = []
-    for i, d in enumerate(dims):
-        only_d = sum(1 << (n - 1 - j) for j in range(n) if j != i)
-        parts.append(
-            agg.where((F.col("_gid") == only_d) & F.col(d).isNotNull()).select(
-                F.lit(d).alias("dimension"), F.col(d).alias("value"), "late_pct"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def late_rate_ranking(lines: DataFrame) -> DataFrame:

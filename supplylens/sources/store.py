@@ -71,8 +71,14 @@ class TableStore:
         return sorted(found, key=lambda v: (v.seq, v.tag))
 
     def latest(self, name: str) -> Version | None:
-        vs = self.versions(name)
-        return vs[-1] if vs else None
+        """The newest committed version; older ones are not looked at."""
+        base = self.table_dir(name)
+        matches = [m for child in self._children(base) if (m := _VERSION.match(child))]
+        for m in sorted(matches, key=lambda m: (int(m.group(1)), m.group(2)), reverse=True):
+            path = f"{base}/{m.string}"
+            if self._exists(f"{path}/_SUCCESS"):
+                return Version(int(m.group(1)), m.group(2), path)
+        return None
 
     def has_tag(self, name: str, tag: str) -> bool:
         return any(v.tag == tag for v in self.versions(name))
@@ -164,8 +170,14 @@ class TableStore:
         tag: str | None = None,
         options: dict[str, str] | None = None,
     ) -> str:
-        """Full refresh: commit ``df`` as the new current version of ``name``."""
+        """Full refresh: commit ``df`` as the new current version of ``name``.
+
+        Rows of a partitioned table are gathered by partition before the write, so that not every
+        task opens a file in every partition; Spark splits the large ones over several tasks.
+        """
         path = self._next_path(name, tag)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

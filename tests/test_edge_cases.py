@@ -279,3 +279,5 @@ def test_cube_bits_and_totals(spark):
     assert len(total) == 1 and total[0].lines == 5 and total[0].late_lines == 2
     by_market = {r.market: r.lines for r in cube if r.rolled_up == 7}
     assert by_market == {"North": 2, "South": 2, None: 1}
+    (empty,) = dashboard.late_rate_cube(lines.where("false")).collect()
+    assert (empty.rolled_up, empty.lines, empty.late_lines, empty.late_rate) == (15, 0, 0, None)

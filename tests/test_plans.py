@@ -38,9 +38,19 @@ def test_top_k_is_a_sorted_limit(spark):
 
 
 def _final_plan(df) -> str:
-    """The executed plan after adaptive execution has settled it."""
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed plan after adaptive execution has settled it, without the plans it began with."""
+    df._jdf.queryExecution().toRdd().count()
+    kept, initial = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if initial is not None and depth >= initial:
+            continue
+        initial = depth if "== Initial Plan ==" in line else None
+        if initial is None:
+            kept.append(line)
+    plan = "\n".join(kept)
+    assert plan.startswith("AdaptiveSparkPlan isFinalPlan=true")
+    return plan
 
 
 def test_planning_jobs_pair_no_rows_and_run_no_python(spark):
