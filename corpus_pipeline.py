@@ -19,6 +19,8 @@ from supplylens.llm.toxicity import learn_toxicity, score_toxicity
 
 #: A document is kept if at least this share of its words is in one language.
 MIN_LANGUAGE_SHARE = 0.3
+#: Documents are near duplicates if they share so many percent of their runs of so many words.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +39,8 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return without_ids(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    groups = near_duplicate_groups(docs, shingle=NEAR_WORDS, percent=NEAR_PERCENT)
+    return without_ids(docs, groups.where("doc_id <> component_id"))
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
