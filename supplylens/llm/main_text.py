@@ -20,6 +20,8 @@ TOKEN = re.compile(
 )
 #: Elements whose content is not text of the page.
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "select", "textarea", "iframe", "object"}
+#: Elements whose content has no tags: only their own end tag ends them.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "textarea", "iframe", "title")}
 #: Elements that hold boilerplate.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 MAIN = {"article", "main"}
@@ -50,24 +52,59 @@ LOW_STOPS, HIGH_STOPS = 0.15, 0.3
 MAX_LINKS = 0.4
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, str]]:
+class Elements:
+    """Block-level elements of a page in page order, and what each makes of its content.
+
+    An element named like boilerplate is none if it holds the article: an article or main element and most of
+    the page's text, with no article before it. Such names say how a page is laid out (``has-sidebar``).
+    """
+
+    def __init__(self):
+        self.parent, self.kind, self.named, self.size = [-1], [""], [False], [0]
+
+    def add(self, parent: int, kind: str, named: bool) -> int:
+        for column, value in zip((self.parent, self.kind, self.named, self.size), (parent, kind, named, 0), strict=True):
+            column.append(value)
+        return len(self.parent) - 1
+
+    def places(self) -> list[str]:
+        """``main``, ``aside`` or empty for each element."""
+        count = len(self.parent)
+        size, last, holds = self.size[:], list(range(count)), [kind == "main" for kind in self.kind]
+        for k in range(count - 1, 0, -1):
+            up = self.parent[k]
+            last[up] = max(last[up], last[k])
+            if self.kind[k] != "aside":
+                size[up] += size[k]
+                holds[up] |= holds[k]
+        out, article_end = [""], count
+        for k in range(1, count):
+            wraps = holds[k] and 2 * size[k] > size[0] and article_end >= k
+            if out[self.parent[k]] == "aside" or self.kind[k] == "aside" or self.named[k] and not wraps:
+                out.append("aside")
+                continue
+            out.append(self.kind[k] or out[self.parent[k]])
+            if self.kind[k] == "main":
+                article_end = min(article_end, last[k])
+        return out
+
+
+def blocks(page: str) -> list[tuple[str, int, str]]:
     """(text, characters inside links, where: ``main``, ``aside`` or empty) in page order."""
-    stack: list[tuple[str, str]] = []  # open block-level elements with what each makes of its content
+    elements = Elements()
+    stack: list[tuple[str, int]] = [("", 0)]  # open block-level elements
+    found: list[tuple[str, int, int]] = []
     texts: list[str] = []
     links = in_link = 0
     hidden, at = "", 0
 
-    def where() -> str:
-        for _, kind in reversed(stack):
-            if kind:
-                return kind
-        return ""
-
-    def block() -> tuple[str, int, str] | None:
+    def end_block() -> None:
         text = " ".join("".join(texts).split())
-        return (text, links, where()) if text else None
+        if text:
+            found.append((text, links, stack[-1][1]))
+            elements.size[stack[-1][1]] += len(text)
 
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         if not hidden and token.start() > at:
             text = html.unescape(page[at : token.start()])
             texts.append(text)
@@ -76,17 +113,19 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
         if not token[2]:
             continue
         name, closing = token[2].lower(), bool(token[1])
+        if name in RAW and not closing:
+            end = RAW[name].search(page, at)
+            at = end.start() if end else len(page)
         if hidden:
             if closing and name == hidden or hidden == "head" and name == "body":
                 hidden = ""
-            continue
+            if name != "body" or closing:
+                continue
         if name == "a":
             in_link = int(not closing)
         if name in INLINE:
             continue
-        found = block()
-        if found:
-            yield found
+        end_block()
         texts, links = [], 0
         if name in HIDDEN:
             hidden = "" if closing else name
@@ -95,17 +134,16 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID:
-            if name == "p" and stack and stack[-1][0] == "p":
+            if name == "p" and stack[-1][0] == "p":
                 stack.pop()
-            aside = name in ASIDE or ASIDE_NAME.search(token[3])
-            inside = where()
-            kind = "aside" if aside or inside == "aside" else "main" if name in MAIN else ""
-            stack.append((name, kind))
+            kind = "aside" if name in ASIDE else "main" if name in MAIN else ""
+            named = name not in ("html", "body") and bool(ASIDE_NAME.search(token[3]))
+            stack.append((name, elements.add(stack[-1][1], kind, named)))
     if not hidden and at < len(page):
         texts.append(html.unescape(page[at:]))
-    found = block()
-    if found:
-        yield found
+    end_block()
+    places = elements.places()
+    return [(text, links, places[element]) for text, links, element in found]
 
 
 def first_pass(text: str, links: int, where: str) -> bool | None:
@@ -142,7 +180,7 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """Main text of a page: blocks in page order, joined by one space."""
-    found = list(blocks(page or ""))
+    found = blocks(page or "")
     keep = second_pass([first_pass(*block) for block in found])
     return " ".join(block[0] for block, good in zip(found, keep, strict=True) if good)
 

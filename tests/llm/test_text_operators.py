@@ -193,6 +193,16 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [("", 0), ("", 0), ("a < b", 5)]
 
 
+def test_layout_names_and_scripts_hide_no_article():
+    article = "<article><h1>Head</h1><p>" + "Some words of the story. " * 9 + "</p></article>"
+    comments = '<div class="comments"><article>' + "I liked it a lot. " * 40 + "</article></div>"
+    text = "Head " + ("Some words of the story. " * 9).strip()
+    for start in ('<body class="has-sidebar">', '<body><div class="page no-sidebar">', '<body><main class="with-nav">'):
+        assert main_text(f"<html><head></head>{start}<div class=sidebar>Aside</div>{article}{comments}") == text
+    script = "<script>for(i=0;i<n;i++){f(i)}</script>"
+    assert main_text(f"<html><head>{script}</head><body>{script}{article}<style>a<b</style><p>") == text
+
+
 def test_url_rules_and_templates(spark):
     bad = [(k, f"http://H.example.org/tag/{k}?q=/x", 0) for k in range(40)]
     good = [(100 + k, f"http://h.example.org/post/{k}", 1) for k in range(60)]
