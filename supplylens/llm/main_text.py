@@ -4,16 +4,23 @@ A block is the text between two block-level tags. The first pass decides a block
 (inside an article, or inside a menu, footer, form or an element named like one), by the share of its text
 that is links, and by its length and its density of stop words. Short blocks without links stay open.
 The second pass gives each open block the label of its nearest decided neighbour.
+
+Stop words are the frequent words of the pages' own languages. Where they don't fit a page, length and links
+alone decide.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from supplylens.llm.storage import checkpointed
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S
@@ -38,6 +45,7 @@ ASIDE_NAME = re.compile(
     r"""related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""",
     re.I,
 )
+LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})(?![a-z])""", re.I)
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = set(
     "a an and are as at be but by for from had has have he her his i in is it not of on or she that the they"
@@ -47,6 +55,8 @@ STOP_WORDS = set(
     " au aux ce dans de du elle en est et il la le les mais ne par pas pour que qui se son sur un une"
     " al como con del el las lo los más no para pero por su una y".split()
 )
+#: A stop word makes up at least this share of its language's words, if so many words are known.
+STOP_SHARE, LEAST_WORDS = 0.005, 2000
 SHORT, LONG = 70, 200
 LOW_STOPS, HIGH_STOPS = 0.15, 0.3
 MAX_LINKS = 0.4
@@ -146,16 +156,27 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
     return [(text, links, places[element]) for text, links, element in found]
 
 
-def first_pass(text: str, links: int, where: str) -> bool | None:
-    """Whether a block is main text; None leaves it open."""
+def plain_words(text: str) -> list[str]:
+    return [word.strip(".,;:!?") for word in text.lower().split()]
+
+
+def is_open(text: str, links: int, where: str) -> bool:
+    """Whether only its words can tell what a block is."""
+    return not where and len(text) >= SHORT and links <= MAX_LINKS * len(text)
+
+
+def first_pass(text: str, links: int, where: str, stop_words: set[str] | None) -> bool | None:
+    """Whether a block is main text; None leaves it open. Without stop words, long blocks are main text."""
     if where:
         return where == "main"
     if links > MAX_LINKS * len(text):
         return False
     if len(text) < SHORT:
         return False if links else None
-    words = text.lower().split()
-    stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+    if stop_words is None:
+        return True
+    words = plain_words(text)
+    stops = sum(word in stop_words for word in words) / len(words)
     if stops >= HIGH_STOPS or len(text) >= LONG and stops >= LOW_STOPS:
         return True
     return None if stops >= LOW_STOPS else False
@@ -178,16 +199,59 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
     return [bool(label) for _, label in nearest]
 
 
-def main_text(page: str | None) -> str:
-    """Main text of a page: blocks in page order, joined by one space."""
+def language(page: str) -> str:
+    """Language that a page declares, or an empty text."""
+    found = LANGUAGE.search(page)
+    return found[1].lower() if found else ""
+
+
+def main_text(page: str | None, frequent: dict[str, set[str]] | None = None) -> str:
+    """Main text of a page: blocks in page order, joined by one space.
+
+    ``frequent`` has the stop words of languages, besides those of ``STOP_WORDS``.
+    """
     found = blocks(page or "")
-    keep = second_pass([first_pass(*block) for block in found])
+    stop_words = STOP_WORDS
+    words = [word for block in found if is_open(*block) for word in plain_words(block[0])]
+    if words:
+        stop_words = STOP_WORDS | (frequent or {}).get(language(page), set())
+        if sum(word in stop_words for word in words) < LOW_STOPS * len(words):
+            stop_words = None
+    keep = second_pass([first_pass(*block, stop_words) for block in found])
     return " ".join(block[0] for block, good in zip(found, keep, strict=True) if good)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of long blocks outside boilerplate; a block that repeats in a batch counts once."""
+    for batch in batches:
+        seen, counts = set(), Counter()
+        for page in batch.column(0).to_pylist():
+            own = language(page)
+            for text, links, where in blocks(page):
+                if where != "aside" and is_open(text, links, "") and text not in seen:
+                    seen.add(text)
+                    counts.update((own, word) for word in plain_words(text))
+        columns = [[k[0] for k in counts], [k[1] for k in counts], list(counts.values())]
+        kinds = [pa.string(), pa.string(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], ["lang", "word", "n"]
+        )
+
+
+def frequent_words(pages: DataFrame) -> dict[str, set[str]]:
+    """Stop words by declared language: at most ``1 / STOP_SHARE`` words for each."""
+    words = pages.where("html is not null").select("html").mapInArrow(_count_words, "lang string, word string, n long")
+    words = checkpointed(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_WORDS)
+    found: dict[str, set[str]] = {}
+    for row in words.join(F.broadcast(totals), "lang").where(F.col("n") >= STOP_SHARE * F.col("total")).collect():
+        found.setdefault(row.lang, set()).add(row.word)
+    return found
+
+
+def _extract(batches: Iterator[pa.RecordBatch], frequent: dict[str, set[str]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py()) for page in batch.column(2)]
+        texts = [main_text(page.as_py(), frequent) for page in batch.column(2)]
         columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
@@ -195,6 +259,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id``, ``url``, ``text`` and ``n_chars``. A null or empty page has an empty text."""
     kind = pages.schema["page_id"].dataType.simpleString()
+    frequent = frequent_words(pages)
     return pages.select("page_id", "url", "html").mapInArrow(
-        _extract, f"page_id {kind}, url string, text string, n_chars long"
+        lambda it: _extract(it, frequent), f"page_id {kind}, url string, text string, n_chars long"
     )

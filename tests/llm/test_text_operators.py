@@ -203,6 +203,20 @@ def test_layout_names_and_scripts_hide_no_article():
     assert main_text(f"<html><head>{script}</head><body>{script}{article}<style>a<b</style><p>") == text
 
 
+def test_main_text_in_languages_without_known_stop_words(spark):
+    menu = "<div>" + "<a href=x>Strona domowa serwisu</a> " * 6 + "</div>"
+    polish = "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy okolicznych wsi, aby wspólnie świętować."
+    japanese = "昨日の夕方、湖のほとりに近くの村の人々が集まり、一緒に祭りを祝いました。" * 3
+    for text in (polish, japanese):
+        assert main_text(f"<body>{menu}<div>{text}</div>{menu}") == text
+    # a made-up language with two frequent words
+    story = lambda k: " ".join(f"ka w{k}x{i} lo v{k}x{i}" for i in range(20))
+    listing = " ".join(f"item{i}" for i in range(30))
+    rows = [(k, "u", f'<html lang="xx"><body><div>{story(k)}</div><div>{listing}</div>') for k in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {k: story(k) for k in range(60)}
+
+
 def test_url_rules_and_templates(spark):
     bad = [(k, f"http://H.example.org/tag/{k}?q=/x", 0) for k in range(40)]
     good = [(100 + k, f"http://h.example.org/post/{k}", 1) for k in range(60)]
