@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from supplylens.llm.storage import checkpointed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Levels of the template tree; what lies deeper is one wildcard.
-LEVELS = 4
 #: A segment is variable if its node has at least so many children with so few pages each on average.
 MIN_CHILDREN, MAX_PAGES = 8, 20
 PRIOR_PAGES = 5.0
@@ -56,22 +54,42 @@ def longest_rule(rules: list[HostRule], host: Column, path: Column) -> Column:
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``path``, ``template``) for each distinct host and path of ``pages``."""
+    """(``host``, ``path``, ``template``) for each distinct host and path of ``pages``.
+
+    The tree is built level by level, down to the last segment of the longest path. A node with fewer than
+    ``MIN_CHILDREN`` paths has no variable segment further down, so its paths are finished at once.
+    """
     rows = pages.groupBy("host", "path").agg(F.count("*").alias("pages"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = checkpointed(rows.withColumn("segments", segments).withColumn("template", F.lit("")))
-    for level in range(LEVELS):
-        here = rows.where(F.size("segments") > level)
-        here = here.withColumn("child", F.get("segments", F.lit(level)))
-        children = here.groupBy("host", "template", "child").agg(F.sum("pages").alias("pages"))
+    columns = ["host", "path", "template"]
+    done = rows.where(F.size("segments") == 0).select(columns)
+    rows, level = rows.where(F.size("segments") > 0), 0
+    while not rows.isEmpty():
+        here = rows.withColumn("child", F.get("segments", F.lit(level)))
+        children = here.groupBy("host", "template", "child").agg(
+            F.sum("pages").alias("pages"), F.count("*").alias("paths")
+        )
         nodes = children.groupBy("host", "template").agg(
-            ((F.count("*") >= MIN_CHILDREN) & (F.avg("pages") <= MAX_PAGES)).alias("variable")
+            ((F.count("*") >= MIN_CHILDREN) & (F.avg("pages") <= MAX_PAGES)).alias("variable"),
+            (F.sum("paths") < MIN_CHILDREN).alias("small"),
+        )
+        rest = F.array_join(F.slice("segments", level + 1, F.size("segments")), "/")
+        part = F.when(F.col("variable"), "*").when(F.col("small"), rest).otherwise(F.col("child"))
+        level += 1
+        rows = checkpointed(
+            here.join(nodes, ["host", "template"]).select(
+                "host",
+                "path",
+                "pages",
+                "segments",
+                F.concat("template", F.lit("/"), part).alias("template"),
+                (F.col("small") | (F.size("segments") <= level)).alias("finished"),
+            )
         )
-        part = F.when(F.col("variable"), "*").otherwise(F.get("segments", F.lit(level)))
-        longer = F.when(part.isNotNull(), F.concat("template", F.lit("/"), part)).otherwise(F.col("template"))
-        rows = rows.join(nodes, ["host", "template"], "left").withColumn("template", longer).drop("variable")
-    deeper = F.when(F.size("segments") > LEVELS, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
-    return rows.select("host", "path", deeper.alias("template"))
+        done = done.unionByName(rows.where("finished").select(columns))
+        rows = rows.where("not finished").drop("finished")
+    return done
 
 
 def judged_templates(templates: DataFrame, labels: DataFrame, min_purity: float = 0.5) -> DataFrame:

@@ -231,6 +231,15 @@ def test_url_rules_and_templates(spark):
         ("", "", None), ("", "", None), ("a.b.net", "", None), ("a.net", "/en/1", "a.net/en/")]
 
 
+def test_deep_url_branches_are_judged_apart(spark):
+    start = "http://a.org/2024/05/12/news"
+    rows = [(k, f"{start}/{'spam' if k % 2 else 'post'}/{k}", 1 - k % 2) for k in range(100)]
+    pages = spark.createDataFrame([*rows, (100, "http://b.org/1/2/3/4/5/6", None)], "page_id long, url string, good int")
+    got = {r.page_id: r for r in judge_urls(pages, [], pages).collect()}
+    assert [got[k].verdict for k in range(100)] == ["allow", "block"] * 50
+    assert [got[k].template for k in (1, 100)] == ["/2024/05/12/news/spam/*", "/1/2/3/4/5/6"]
+
+
 def test_license_notices(spark):
     texts = [
         "Intro.\nReleased under the MIT license.\nMore", "Licensed under the Apache License, Version 2.0.",
