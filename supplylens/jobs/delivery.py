@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplylens.jobs import inputs
 from supplylens.operators.order_lines import with_parsed_order_date
-from supplylens.plans import dashboard, delivery, late_risk
+from supplylens.plans import dashboard, delivery, late_risk, promises
 from supplylens.sources.tables import read_table
 
 # Column groups the reports read; each job keeps only what it needs.
@@ -143,3 +143,15 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Late risk learned from earlier lines, scored on the last three months of lines."""
     cols = ("order_id", "late_delivery_risk", *late_risk.RISK_KEYS)
     return late_risk.late_delivery_model(inputs.lines(spark, root, cols))
+
+
+def realistic_delivery_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery promise that each shipping mode could keep per market."""
+    cols = ("shipping_mode", "market", "late_delivery_risk", *DAYS)
+    return promises.realistic_delivery_windows(inputs.lines(spark, root, cols))
+
+
+def late_first_order_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers whose first order came late order again less often."""
+    cols = ("customer_id", "order_id", "late_delivery_risk")
+    return promises.late_first_order_retention(inputs.lines(spark, root, cols))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from supplylens.jobs import inputs
 from supplylens.operators import audit, derive
 from supplylens.operators.joins import products_with_supplier as join_products_suppliers
-from supplylens.plans import calendar, carriers, inventory, planning, procurement
+from supplylens.plans import (
+    calendar,
+    carriers,
+    inventory,
+    planning,
+    procurement,
+    sourcing,
+    stock_flow,
+)
 from supplylens.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from supplylens.sources.tables import table_path
 
@@ -328,3 +336,51 @@ def table_shape(spark: SparkSession, root: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, nulls and blank texts of every column of every raw table."""
     return audit.column_null_profile({n: inputs.table(spark, root, n) for n in RAW_TABLES})
+
+
+def fifo_shipment_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Every shipment costed at what its units were bought for, first in, first out."""
+    return stock_flow.fifo_shipment_cost(
+        inputs.orders(spark, root, stock_flow.ORDER_COLUMNS),
+        inputs.shipments(spark, root, stock_flow.SHIPMENT_COLUMNS),
+    )
+
+
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers between warehouses that cover stock below the reorder point."""
+    return stock_flow.stock_transfer_plan(inputs.table(spark, root, "inventory_snapshots"))
+
+
+def stock_movement_check(spark: SparkSession, root: str) -> DataFrame:
+    """Booked month-end stock reconciled with goods received and shipped."""
+    return stock_flow.stock_movement_check(
+        inputs.table(spark, root, "inventory_snapshots"),
+        inputs.orders(spark, root, stock_flow.ORDER_COLUMNS),
+        inputs.shipments(spark, root, stock_flow.SHIPMENT_COLUMNS),
+    )
+
+
+def open_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """What each supplier still owed at every month end, and how much of it was overdue."""
+    return sourcing.open_order_backlog(inputs.orders(spark, root, sourcing.BACKLOG_COLUMNS))
+
+
+def shortages_by_late_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers whose overdue orders left warehouses short, and the shortages they could have prevented."""
+    return sourcing.shortages_by_late_supplier(
+        inputs.table(spark, root, "inventory_snapshots"),
+        inputs.orders(spark, root, sourcing.OVERDUE_COLUMNS),
+    )
+
+
+def dual_source_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """The two cheapest suppliers of every product that meet the on-time target."""
+    return sourcing.dual_source_shortlist(
+        inputs.orders(spark, root, sourcing.COST_COLUMNS), inputs.table(spark, root, "suppliers")
+    )
+
+
+def premium_freight_review(spark: SparkSession, root: str) -> DataFrame:
+    """Extra cost and punctuality of each product's dearer carriers."""
+    cols = ("product_id", "carrier", "qty", "freight_cost", "on_time_flag")
+    return carriers.premium_freight_review(inputs.shipments(spark, root, cols))

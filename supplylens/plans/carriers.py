@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from supplylens.functions.dates import week_start, year_month
+from supplylens.functions.dates import WHITE_SPACE, week_start, year_month
 from supplylens.functions.ordering import sort_small
 from supplylens.functions.rounding import (
     flag_sum,
@@ -197,3 +197,42 @@ def lane_monthly_delays(shipments: DataFrame, warehouses: DataFrame) -> DataFram
         )
         .orderBy("warehouse_id", "carrier", "ship_month")
     )
+
+
+def premium_freight_review(shipments: DataFrame) -> DataFrame:
+    """What each product's dearer carriers cost beyond its cheapest one, and the punctuality gained.
+
+    Carrier names that differ in case or outer white space are one carrier; shipments without a carrier
+    or freight cost are left out. Shipments are summed per product and carrier first, so that a
+    product's cheapest carrier is found among a few rows. Ties go to the first name.
+    """
+    name = F.lower(F.btrim("carrier", F.lit(WHITE_SPACE)))
+    per_carrier = (
+        shipments.where(F.col("freight_cost").isNotNull() & (name != ""))
+        .groupBy("product_id", name.alias("carrier"))
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.sum("qty").alias("units"),
+            F.sum("freight_cost").alias("freight"),
+            round_half_up(mean_pct(F.col("on_time_flag")), 1).alias("on_time_pct"),
+        )
+        .where("units > 0")
+        .withColumn("freight_per_unit", safe_div(F.col("freight"), F.col("units")))
+    )
+    cheapest = F.min(F.struct("freight_per_unit", "carrier", "on_time_pct")).over(
+        Window.partitionBy("product_id")
+    )
+    extra = F.col("freight").cast("double") - F.col("units") * F.col("cheapest.freight_per_unit")
+    zero = F.lit(0.0)
+    return per_carrier.withColumn("cheapest", cheapest).select(
+        "product_id",
+        "carrier",
+        "shipments",
+        "units",
+        "freight_per_unit",
+        "on_time_pct",
+        F.when(F.col("carrier") == F.col("cheapest.carrier"), zero)
+        .otherwise(round_half_up(extra, 2) + zero)  # adding 0 turns a negative zero into 0
+        .alias("extra_freight"),
+        (round_half_up(F.col("on_time_pct") - F.col("cheapest.on_time_pct"), 1) + zero).alias("on_time_gain"),
+    )

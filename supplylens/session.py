@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "supplylens"):
@@ -42,3 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job below the shared folder."""
     return f"{shared_dir(spark)}/supplylens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """``frame``, computed once and written below the shared folder, for plans that read it repeatedly."""
+    path = run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
