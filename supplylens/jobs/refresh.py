@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from supplylens.jobs import inputs
 from supplylens.operators import audit
-from supplylens.operators.dedupe import current_orders, distinct_rows, upsert_latest
+from supplylens.operators.dedupe import current_orders, distinct_rows, read_upserted, upsert_latest
 from supplylens.operators.derive import snapshot_is_valid
 from supplylens.operators.order_lines import EXTRACT_SCHEMA, split_order_lines
 from supplylens.plans import carriers, dashboard, inventory, procurement
@@ -23,7 +23,7 @@ from supplylens.session import run_dir
 from supplylens.sources.csv_files import ORDER_LINE_ENCODING, read_order_lines_csv, read_star_csv
 from supplylens.sources.schemas import PRIMARY_KEYS, SCHEMAS, STAR_TABLES
 from supplylens.sources.store import TableStore
-from supplylens.sources.tables import load_tables, read_table
+from supplylens.sources.tables import load_tables, read_table, register_views
 
 # Options of the CSV extract: header row, doubled quotes, fixed timestamp text,
 # and texts kept with their leading and trailing blanks.
@@ -57,9 +57,20 @@ def load_star_csv(spark: SparkSession, folder: str, store_root: str | None = Non
 
     Columns are taken by position; see ``read_star_csv``.
     """
+    return _load_star_csv(spark, folder, store_root).read("load_row_counts").select("tbl", "rows")
+
+
+def star_csv_control_totals(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The same load, returning rows, filled values and a control total per stored column."""
+    store = _load_star_csv(spark, folder, store_root)
+    return audit.control_totals({name: store.read(name) for name in STAR_TABLES})
+
+
+def _load_star_csv(spark: SparkSession, folder: str, store_root: str | None) -> TableStore:
     store = _store(spark, store_root, "load_star_csv")
     tables = {n: read_star_csv(spark, f"{folder.rstrip('/')}/{n}.csv", n) for n in STAR_TABLES}
-    return _load_and_audit(store, tables)
+    _load_and_audit(store, tables)
+    return store
 
 
 def load_order_lines_csv(
@@ -70,17 +81,21 @@ def load_order_lines_csv(
 ) -> DataFrame:
     """Store a wide order-line CSV as the typed table ``order_lines`` and return it.
 
-    Only the declared columns are kept. Nothing is dropped or de-duplicated.
+    Only the declared columns are kept. Nothing is dropped or de-duplicated. The stored table can be
+    queried by its name in SQL.
     """
     store = _store(spark, store_root, "load_order_lines_csv")
     store.replace("order_lines", read_order_lines_csv(spark, path, encoding))
+    register_views({"order_lines": store.read("order_lines")})
     return store.read("order_lines")
 
 
 def _load_and_audit(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store the tables, make them queryable by name and report their rows and repeated keys."""
     for name, df in tables.items():
         store.replace(name, df)
     stored = {name: store.read(name) for name in tables}
+    register_views(stored)
     keyed = {n: (df, PRIMARY_KEYS[n]) for n, df in stored.items() if n in PRIMARY_KEYS}
     store.replace("load_duplicate_keys", audit.duplicate_keys(keyed))
     store.replace("load_row_counts", audit.table_row_counts(stored))
@@ -98,7 +113,7 @@ def current_purchase_orders(
     store = _store(spark, store_root, "current_purchase_orders")
     exports = read_table(spark, root, "purchase_orders")
     upsert_latest(store, "current_purchase_orders", exports, "po_id", "loaded_at")
-    return store.read("current_purchase_orders").select(*SCHEMAS["purchase_orders"].names)
+    return read_upserted(store, "current_purchase_orders", "po_id").select(*SCHEMAS["purchase_orders"].names)
 
 
 def clean_shipments(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, NumericType, StringType
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -96,6 +96,28 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(tbl, col, rows, filled, control_total) for every column of every table.
+
+    The total is the sum of a number column, the characters of a text column and the days since
+    1970-01-01 of a date column; NULL for timestamps and where no value is filled. Comparing the totals
+    of a load with those of its source shows values that were lost, cut or moved to another column.
+    Each table is read once.
+    """
+    frames = []
+    for name, df in tables.items():
+        aggs, rows = ["count(1) AS _rows"], []
+        for i, field in enumerate(df.schema.fields):
+            column, kind = _ident(field.name), field.dataType
+            size = {"string": f"char_length({column})", "date": f"unix_date({column})"}.get(kind.simpleString(), column)
+            total = f"CAST(sum({size}) AS DOUBLE)" if isinstance(kind, (NumericType, StringType, DateType)) else "NULL"
+            aggs += [f"count({column}) AS n{i}", f"CAST({total} AS DOUBLE) AS t{i}"]
+            rows.append(f"named_struct('col', {_text(field.name)}, 'rows', _rows, 'filled', n{i}, 'control_total', t{i})")
+        totals = df.selectExpr(*aggs).selectExpr(f"{_text(name)} AS tbl", f"inline(array({', '.join(rows)}))")
+        frames.append(totals)
+    return _union_all(frames)
+
+
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(tbl, col, rows, nulls, blanks, filled_pct) for every column of every table.
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.dates import parse_timestamp
 
+#: Consecutive keys that an upserted table stores together.
+BLOCK_IDS = 1_000_000
+
 
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` value.
@@ -64,14 +67,30 @@ def valid_order_lines(order_lines: DataFrame, columns: Sequence[str] = ()) -> Da
     )
 
 
+def _block_column(key: str) -> str:
+    return f"{key}_per_{BLOCK_IDS}"
+
+
+def read_upserted(store, name: str, key: str) -> DataFrame | None:
+    """The table that ``upsert_latest`` keeps, or None before its first run."""
+    paths = store.newest_partitions(name, _block_column(key))
+    return store.spark.read.parquet(*paths.values()) if paths else None
+
+
 def upsert_latest(store, name: str, updates: DataFrame, key: str, version: str) -> str:
-    """Merge ``updates`` into the stored table ``name``, keeping the latest row per key.
+    """Merge ``updates`` into the stored table ``name``, keeping the latest row per whole-number ``key``.
 
-    The current version and the updates are combined and collapsed with
-    ``latest_versions``; the result is committed as a new version, so a run
-    that stops half way leaves the previous version current, and re-running
-    with rows already seen changes nothing.
+    The table is stored in blocks of ``BLOCK_IDS`` consecutive keys. Only the blocks that hold a key of
+    ``updates`` are read, merged and written; keys mostly grow with time, so a run costs what its updates
+    span and not what the table has become. A commit covers all blocks of a run, so a run that stops half
+    way leaves the table as it was, and repeating rows already seen changes nothing.
     """
-    previous = store.read_or_none(name)
-    combined = updates if previous is None else previous.select(*updates.columns).unionByName(updates)
-    return store.replace(name, latest_versions(combined, key, version))
+    column = _block_column(key)
+    block = F.coalesce(F.floor(F.col(key) / F.lit(BLOCK_IDS)), F.lit(-1)).alias(column)
+    stored = store.newest_partitions(name, column)
+    touched = {f"{column}={row[0]}" for row in updates.select(block).distinct().toLocalIterator()}
+    paths = [path for part, path in stored.items() if part in touched]
+    if paths:
+        updates = store.spark.read.parquet(*paths).select(*updates.columns).unionByName(updates)
+    merged = latest_versions(updates, key, version)
+    return store.replace(name, merged.select("*", block), partition_by=(column,))

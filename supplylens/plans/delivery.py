@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.dates import parse_timestamp
 from supplylens.functions.ordering import sort_small
-from supplylens.functions.rounding import exact_sum, mean_pct, round_half_even, safe_div
+from supplylens.functions.rounding import exact_parts, exact_sum, mean_pct, round_half_even, safe_div
 
 # Raw order-line columns the delivery reports read.
 LINE_COLUMNS = (
@@ -185,17 +185,29 @@ def executive_summary(lines: DataFrame, k: int = 6) -> DataFrame:
     """The one-page summary as long rows of (panel, label, metric, value), unrounded.
 
     Panels: the overall late %, scheduled against actual days per mode, late %
-    per mode and per market, and the top departments by sales in millions. All
-    per-group figures come from one grouping-sets aggregation.
+    per mode and per market, and the top departments by sales in millions. Lines
+    are summed once to their finest groups; grouping sets of these few sums give
+    all figures.
     """
     dims = ("shipping_mode", "market", "department_name")
     gid = F.grouping_id(*[F.col(d) for d in dims])
-    agg = lines.groupingSets([[]] + [[d] for d in dims], *dims).agg(
+    means = {"late": _late(), "scheduled": _scheduled(), "actual": _actual()}
+    finest = lines.groupBy(*dims).agg(
+        *[F.sum(c.cast("double")).alias(f"_{name}") for name, c in means.items()],
+        *[F.count(c).alias(f"_n_{name}") for name, c in means.items()],
+        exact_parts(F.col("sales")).alias("_sales"),
+    )
+
+    def mean(name: str):
+        return safe_div(F.sum(f"_{name}"), F.sum(f"_n_{name}"))
+
+    sales = F.coalesce(F.sum("_sales").cast("double"), F.lit(0.0))
+    agg = finest.groupingSets([[]] + [[d] for d in dims], *dims).agg(
         gid.alias("_gid"),
-        mean_pct(_late()).alias("late_pct"),
-        F.avg(_scheduled()).alias("avg_scheduled_days"),
-        F.avg(_actual()).alias("avg_actual_days"),
-        (F.coalesce(exact_sum(F.col("sales")), F.lit(0.0)) / 1e6).alias("sales_millions"),
+        (mean("late") * F.lit(100.0)).alias("late_pct"),
+        mean("scheduled").alias("avg_scheduled_days"),
+        mean("actual").alias("avg_actual_days"),
+        (sales / 1e6).alias("sales_millions"),
     )
 
     def row(panel: str, label, metric: str) -> DataFrame:

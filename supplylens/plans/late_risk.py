@@ -43,11 +43,12 @@ def late_rate_tables(
         *keys, F.col(LATE).cast("double").alias("_y")
     )
     n_keys = len(keys)
-    # One aggregation gives every level: rollup over the keys, coarsest
-    # first, with grouping_id telling which trailing keys were rolled up.
-    sums = labelled.rollup(*keys).agg(
-        F.sum("_y").alias("_late"),
-        F.count(F.lit(1)).alias("_n"),
+    # Lines are summed once to their finest cells. A rollup of these gives every
+    # level, with grouping_id telling which trailing keys were rolled up.
+    cells = labelled.groupBy(*keys).agg(F.sum("_y").alias("_late"), F.count(F.lit(1)).alias("_n"))
+    sums = cells.rollup(*keys).agg(
+        F.sum("_late").alias("_late"),
+        F.sum("_n").alias("_n"),
         F.grouping_id(*keys).alias("_gid"),
     )
 

@@ -8,8 +8,9 @@ byte encoding by default, and keeps only the declared columns.
 
 Values are read as text and cast by name with ANSI rules, so a value that does
 not fit its declared type fails the read instead of being stored as text.
-Files stay splittable: records may not span lines (``multiLine`` off), which
-lets Spark read one large file with many tasks.
+Quoted texts may hold line breaks, so each file is read by one task and large
+exports should arrive as several files. ``line_breaks=False`` lets Spark split a
+large file over many tasks, for exports known to hold one record per line.
 """
 
 from __future__ import annotations
@@ -44,9 +45,10 @@ class CsvLayoutError(ValueError):
     """A CSV file does not have the columns its table declares."""
 
 
-def _text_reader(spark: SparkSession, encoding: str):
+def _text_reader(spark: SparkSession, encoding: str, line_breaks: bool):
     return (
         spark.read.option("header", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("escape", '"')
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
@@ -68,6 +70,7 @@ def read_star_csv(
     table: str,
     encoding: str = "UTF-8",
     load_time: Column | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read one star-table CSV export into its declared schema, by column position.
 
@@ -79,7 +82,7 @@ def read_star_csv(
     if table not in STAR_TABLES:
         raise ValueError(f"{table} is not a star-schema table")
     schema: StructType = SCHEMAS[table]
-    raw = _text_reader(spark, encoding).csv(path)
+    raw = _text_reader(spark, encoding, line_breaks).csv(path)
     declared = schema.names
     n = len(raw.columns)
     missing_tail = declared[n:]
@@ -108,6 +111,7 @@ def read_order_lines_csv(
     path: str,
     encoding: str = ORDER_LINE_ENCODING,
     missing: tuple[str, ...] = PANDAS_MISSING,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read the wide order-line CSV by header name into the declared order-line schema.
 
@@ -116,7 +120,7 @@ def read_order_lines_csv(
     declared column missing from the file is an error. Texts in ``missing``
     become NULL in every column.
     """
-    raw = _text_reader(spark, encoding).csv(path)
+    raw = _text_reader(spark, encoding, line_breaks).csv(path)
     by_name = {header_to_column(h): h for h in raw.columns}
     schema: StructType = SCHEMAS["order_lines"]
     absent = [f.name for f in schema.fields if f.name not in by_name]

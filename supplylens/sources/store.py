@@ -103,6 +103,15 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.latest(name) else None
 
+    def newest_partitions(self, name: str, column: str) -> dict[str, str]:
+        """Newest committed folder of each partition ``column=value``, for tables replaced in parts."""
+        found: dict[str, str] = {}
+        for version in self.versions(name):
+            for child in self._children(version.path):
+                if child.startswith(f"{column}="):
+                    found[child] = f"{version.path}/{child}"
+        return found
+
     def read_all(self, name: str, schema) -> DataFrame:
         """Every batch of an append-only log together, as one DataFrame.
 

@@ -8,6 +8,9 @@ rejected before any row is read.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylens.sources.schemas import RAW_TABLES, SCHEMAS
@@ -34,12 +37,30 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one export with its declared schema.
 
-    The stored columns and types are compared with it on every call (a metadata read), because an
+    The stored columns and types are compared with it once for each state of the files, because an
     export can be replaced at any time; the data is then scanned lazily with the declared types, so
     Spark pushes filters and prunes columns as usual.
     """
-    schema = SCHEMAS[name]
     path = table_path(root, name)
+    _check_columns(spark, path, name, _files(spark, path))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _files(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of ``path`` and the files in it, as one text."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for pattern in (path, f"{path}/*"):
+        place = jvm.org.apache.hadoop.fs.Path(pattern)
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+        found.append(jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
+    return re.sub(r"access_time=\d+", "", "".join(found))
+
+
+@lru_cache(maxsize=256)
+def _check_columns(spark: SparkSession, path: str, name: str, files: str) -> None:
+    """Raise SchemaMismatch if the files at ``path`` don't fit the table's declared columns."""
+    schema = SCHEMAS[name]
     stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
     missing = [c for c in schema.names if c not in stored]
     if missing:
@@ -51,7 +72,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ]
     if wrong:
         raise SchemaMismatch(f"{name}: {'; '.join(wrong)} in {path}")
-    return spark.read.schema(schema).parquet(path)
 
 
 def _fits(stored: str, declared: str) -> bool:

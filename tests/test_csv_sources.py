@@ -8,12 +8,14 @@ quoted commas and missing-value texts.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from supplylens.jobs import refresh
 from supplylens.sources.csv_files import (
     PANDAS_MISSING,
     CsvLayoutError,
@@ -181,3 +183,52 @@ def test_badly_typed_star_value_fails_the_read(spark, scratch):
         f.write("1,Made-up Parts,USA,0.9,seven,0.01\n")
     with pytest.raises(Exception, match="(?i)cast|malformed|invalid"):
         read_star_csv(spark, path, "suppliers").collect()
+
+
+TEXTS = ["two\nlines", "line\r\nend", " outer ", 'say "hi", twice', "back\\slash", "é é", "", None, "x,\n\"y\"\n"]
+
+
+@pytest.mark.parametrize("encoding,ends", [("UTF-8", "\n"), ("UTF-16", "\n"), ("UTF-8", "\r\n")])
+def test_texts_with_line_breaks_load_unchanged(spark, scratch, encoding, ends):
+    # Made-up suppliers whose texts hold what CSV has to quote. Where records end in CR LF, so do text lines in
+    # the file, and Spark reads both as LF.
+    path = os.path.join(scratch, "suppliers.csv")
+    with open(path, "w", encoding=encoding, newline="") as f:
+        csv.writer(f, lineterminator=ends).writerows([["A"] * 6, *([n, t, t, None, None, None] for n, t in enumerate(TEXTS))])
+    got = {r.supplier_id: (r.supplier_name, r.country) for r in read_star_csv(spark, path, "suppliers", encoding).collect()}
+    texts = [t and t.replace(ends, "\n") or None for t in TEXTS]
+    assert got == {n: (t, t) for n, t in enumerate(texts)}
+
+
+def test_order_line_texts_with_line_breaks_load_unchanged(spark, scratch):
+    names = SCHEMAS["order_lines"].names
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w", encoding="ISO-8859-1", newline="") as f:
+        rows = ([n if c == "order_item_id" else "São\nPaulo" if c == "order_city" else "" for c in names] for n in range(3))
+        csv.writer(f).writerows([names, *rows])
+    got = read_order_lines_csv(spark, path).select("order_item_id", "order_city").collect()
+    assert sorted(map(tuple, got)) == [(n, "São\nPaulo") for n in range(3)]
+
+
+def test_control_totals_of_a_load_match_its_source(spark, scratch):
+    for table in STAR_TABLES:
+        source = read_table(spark, data_dir("odd"), table)
+        if table == "suppliers":
+            source = source.withColumn("country", F.concat("country", F.lit("\nand more")))
+        elif table == "warehouses":
+            source = source.limit(0)
+        source.createOrReplaceTempView(f"source_{table}")
+        _write_csv(source, f"{scratch}/in/{table}.csv")
+    found = {
+        (r.tbl, r.col): (r.rows, r.filled, r.control_total)
+        for r in refresh.star_csv_control_totals(spark, f"{scratch}/in", f"{scratch}/store").collect()
+    }
+    assert set(found) == {(t, c) for t in STAR_TABLES for c in SCHEMAS[t].names}
+    for (table, column), (rows, filled, total) in found.items():
+        source = spark.table(f"source_{table}")
+        values = [v for (v,) in source.select(column).collect() if v not in (None, "")]
+        assert (rows, filled) == (source.count(), len(values)), column
+        size = {str: len, dt.date: lambda d: (d - dt.date(1970, 1, 1)).days, dt.datetime: lambda _: None}
+        sizes = [size.get(type(v), float)(v) for v in values]
+        assert total == (pytest.approx(sum(sizes)) if sizes and None not in sizes else None), column
+    assert spark.sql("SELECT count(*) FROM suppliers").first()[0] == spark.table("source_suppliers").count()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from supplylens.jobs import refresh
-from supplylens.operators.dedupe import current_orders, upsert_latest
+from supplylens.operators.dedupe import BLOCK_IDS, current_orders, read_upserted, upsert_latest
 from supplylens.operators.order_lines import order_line_extract
 from supplylens.sources.schemas import PURCHASE_ORDERS
 from supplylens.sources.store import TableStore
@@ -41,10 +41,25 @@ def test_upsert_is_idempotent_and_restartable(spark, scratch):
     upsert_latest(store, "current", exports, "po_id", "loaded_at")
     upsert_latest(store, "current", early, "po_id", "loaded_at")  # only rows already seen
     expected = current_orders(exports).collect()
-    ok, msg = rows_equal(store.read("current").select(*PURCHASE_ORDERS.names).collect(), expected)
+    ok, msg = rows_equal(read_upserted(store, "current", "po_id").select(*PURCHASE_ORDERS.names).collect(), expected)
     assert ok, msg
 
 
+def test_upsert_rewrites_only_blocks_with_updates(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert read_upserted(store, "t", "id") is None
+
+    def upsert(*rows):
+        path = upsert_latest(store, "t", spark.createDataFrame(rows, "id long, at int, v string"), "id", "at")
+        return {name for name in os.listdir(path) if "=" in name}
+
+    far = 5 * BLOCK_IDS
+    assert len(upsert((1, 1, "a"), (far, 1, "b"), (far + 1, 1, "c"), (None, 1, "d"))) == 3
+    assert upsert((far, 2, "new"), (far + 1, 0, "old"), (far + 2, 1, "e")) == {f"id_per_{BLOCK_IDS}=5"}
+    rows = {r.id: (r.at, r.v) for r in read_upserted(store, "t", "id").collect()}
+    assert rows == {1: (1, "a"), far: (2, "new"), far + 1: (1, "c"), far + 2: (1, "e"), None: (1, "d")}
+
+
 def test_uncommitted_version_is_ignored(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
