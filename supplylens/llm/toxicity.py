@@ -2,8 +2,10 @@
 
 A word's score is its log-odds between toxic and other labelled documents, with a Dirichlet prior in
 proportion to its overall frequency. Words too rare to be learned on their own take the score of
-their first bytes, which catches inflected and compounded forms. Only words that lean to
-toxic text significantly keep a positive score; all others share one slightly negative score.
+their first bytes, which catches inflected and compounded forms. The log-odds are shrunk by how far
+chance alone would carry them, so a few labels give a short, cautious lexicon and many a long one. Words
+that toxic texts hardly prefer are left out, however sure that is; all others share one negative
+score, low enough for clean text to lose score as it goes on.
 
 A document is then scanned once for its maximal-scoring segments (the linear-time algorithm of
 Ruzzo and Tompa). By extreme-value statistics, a segment of score S is expected about
@@ -20,19 +22,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.sampling import labelled_sample
-from supplylens.llm.words import ALPHANUMERIC, Words, find_words, text_slices
+from supplylens.llm.storage import checkpointed
+from supplylens.llm.words import ALPHANUMERIC, Words, find_words, shingle_hashes, text_slices
 
 #: Lengths of the stems, in bytes, that score words the lexicon doesn't hold; longest first.
-STEMS = (6,)
+STEMS = (6, 5, 4)
 STEM_SALT = np.uint64(0x5851F42D4C957F2D)
 #: Labelled documents to learn from: half for the lexicon, half for the calibration.
 MAX_DOCUMENTS = 12_000
-PRIOR_DOCUMENTS = 500.0
-MIN_Z = 3.5
+PRIOR_DOCUMENTS = 50.0
+#: Standard deviations that chance may explain.
+CHANCE = 3.0
+#: Words of the lexicon are at least so many times as frequent in toxic texts.
+MIN_TIMES = 3.0
+#: Evidence that settles the matter, in natural logarithms of the odds.
+CERTAIN = 30.0
 PASSAGES = "array<struct<first:long,last:long,score:double>>"
 
 
@@ -102,7 +110,10 @@ def _evidence(segments: list[tuple[int, int, float]], n_words: int, scale: float
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, label, family) once for each token of a document. Near copies mostly share a family."""
+    """(token, label, family) once for each token of a document, and once for token 0.
+
+    The family is the smallest hash of three words in a row, which near copies mostly share.
+    """
     for batch in batches:
         label = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
         for low, high, data, offsets in text_slices(batch.column(0)):
@@ -117,8 +128,8 @@ def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tokens = np.unique(hashes[own])
                 if not len(tokens):
                     continue
-                family = tokens[0]
-                tokens = np.r_[tokens, np.setdiff1d(stems[:, own], [np.uint64(0)])]
+                family = shingle_hashes(hashes[own], min(3, len(hashes[own]))).min()
+                tokens = np.r_[np.uint64(0), tokens, np.setdiff1d(stems[:, own], [np.uint64(0)])]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(tokens.view(np.int64)),
@@ -151,17 +162,30 @@ def _sample_rows(
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve, by Newton steps with a weak pull to slope 1."""
-    a, b = 1.0, 0.0
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
-        w = p * (1 - p) + 1e-9
-        gradient = np.array([((p - y) * x).sum() + (a - 1), (p - y).sum() + 0.01 * b])
+    """Slope and middle of a logistic curve, by Newton steps with a weak pull to slope 1.
+
+    Evidence beyond ``CERTAIN`` counts as that much, so that a few wrong labels can't bend the curve.
+    """
+    x = np.clip(x, -CERTAIN, CERTAIN)
+
+    def loss(at: np.ndarray) -> float:
+        z = at[0] * x + at[1]
+        return float((np.logaddexp(0, z) - y * z).sum() + (at[0] - 1) ** 2 / 2 + 0.005 * at[1] ** 2)
+
+    at = np.array([0.1, 0.0])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(at[0] * x + at[1])))
+        w = p * (1 - p)
+        gradient = np.array([((p - y) * x).sum() + (at[0] - 1), (p - y).sum() + 0.01 * at[1]])
         hessian = np.array([[(w * x * x).sum() + 1, (w * x).sum()], [(w * x).sum(), w.sum() + 0.01]])
         step = np.linalg.solve(hessian, gradient)
-        a, b = a - np.clip(step[0], -1, 1), b - np.clip(step[1], -5, 5)
-    a = max(float(a), 1e-3)
-    return a, float(-b / a)
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        at = at - step
+        if np.abs(step).max() <= 1e-6:
+            break
+    slope = max(float(at[0]), 1e-3)
+    return slope, float(-at[1] / slope)
 
 
 def learn_toxicity(
@@ -174,22 +198,30 @@ def learn_toxicity(
     sample = labelled_sample(documents, labels, label, max_documents)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     tokens = sample.where(half == 0).select("text", "label")
-    counts = (
+    counts = checkpointed(
         tokens.mapInArrow(_token_rows, "token long, label long, family long")
         .distinct()
         .groupBy("token")
         .agg(F.sum("label").alias("toxic"), F.count("label").alias("all"))
     )
-    families = tokens.where("label = 1").select(F.xxhash64("text").alias("text")).distinct().count()
-    total = tokens.select(F.xxhash64("text").alias("text")).distinct().count()
+    whole = counts.where("token = 0").first()
+    families, total = (whole.toxic, whole["all"]) if whole else (0, 0)
     others = max(1, total - families)
     prior = F.lit(PRIOR_DOCUMENTS) * F.col("all") / F.lit(max(1, total))
-    toxic, other = F.col("toxic") + prior, F.col("all") - F.col("toxic") + prior
-    odds = F.log(toxic / (families + PRIOR_DOCUMENTS)) - F.log(other / (others + PRIOR_DOCUMENTS))
+    toxic, other = F.col("toxic"), F.col("all") - F.col("toxic")
+    odds = F.log((toxic + prior) / (families + PRIOR_DOCUMENTS)) - F.log((other + prior) / (others + PRIOR_DOCUMENTS))
+    rate = min(max(families, 1) / max(total, 2), 0.99)
+
+    def surprise(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+
+    # Twice this sum is the squared number of standard deviations, also for small counts.
+    deviance = 2 * (surprise(toxic, F.col("all") * rate) + surprise(other, F.col("all") * (1 - rate)))
     rows = (
-        counts.where(F.col("toxic") >= 3)
-        .select("token", odds.alias("score"), (odds / F.sqrt(1 / toxic + 1 / other)).alias("z"))
-        .where(F.col("z") >= MIN_Z)
+        counts.where("token <> 0 and toxic >= 3")
+        .select("token", odds.alias("odds"), (1 - CHANCE**2 / deviance).alias("kept"))
+        .where((F.col("odds") >= math.log(MIN_TIMES)) & (F.col("kept") > 0))
+        .select("token", (F.col("odds") * F.col("kept")).alias("score"))
         .collect()
     )
     keys = np.array([row.token for row in rows], np.int64).view(np.uint64)
@@ -209,19 +241,23 @@ def calibrate(lexicon: ToxicLexicon, rows: list[tuple[int, int, np.ndarray, np.n
     n = {k: sum(r[1] for r in rows if r[0] == k) + 1 for k in (0, 1)}
     hits = {k: sum(len(r[2]) for r in rows if r[0] == k) + 0.5 for k in (0, 1)}
     share = {k: min(0.5, hits[k] / n[k]) for k in (0, 1)}
-    lexicon.other = min(-0.005, math.log((1 - share[1]) / (1 - share[0])))
     background = np.concatenate([r[3] for r in rows if r[0] == 0] or [np.zeros(0)])
     background = background if len(background) else np.array([3.0])
+    gain = share[0] * background.mean() / (1 - share[0])
+    lexicon.other = min(math.log((1 - share[1]) / (1 - share[0])), -2 * gain)
 
     def excess(scale: float) -> float:
-        gain = share[0] * np.exp(np.minimum(scale * background, 500)).mean()
-        return gain + (1 - share[0]) * math.exp(scale * lexicon.other) - 1
+        up = share[0] * np.exp(np.minimum(scale * background, 500)).mean()
+        return up + (1 - share[0]) * math.exp(scale * lexicon.other) - 1
 
-    low, high = 1e-4, 20.0
+    # The expected score is negative, so the sum falls below 1 before it grows beyond all bounds.
+    low, high = 0.0, 1.0
+    while excess(high) < 0:
+        low, high = high, 2 * high
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if excess(middle) < 0 else (low, middle)
-    lexicon.scale = low
+    lexicon.scale = high
     bare = [r[0] for r in rows if not len(r[2])]
     lexicon.without = min(0.4, (sum(bare) + 0.5) / (len(bare) + 10))
     found = [r for r in rows if len(r[2])]

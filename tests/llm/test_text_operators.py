@@ -158,6 +158,44 @@ def test_toxic_passages_are_found(spark):
 def test_segments_are_maximal():
     places, scores = np.array([0, 2, 30]), np.array([2.0, 2.0, 3.0])
     assert maximal_segments(places, scores, -0.5) == [(0, 3, 3.5), (30, 31, 3.0)]
+    rng = np.random.default_rng(8)
+
+    def brute(words: np.ndarray, at: int = 0) -> list[tuple[int, int]]:
+        """The best passage, then those to its left and right."""
+        spans = [(words[a:b].sum(), -(b - a), a, b) for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
+        best, _, a, b = max(spans, default=(0, 0, 0, 0))
+        return brute(words[:a], at) + [(at + a, at + b)] + brute(words[b:], at + b) if best > 0 else []
+
+    for _ in range(60):
+        words = np.where(rng.random(25) < 0.3, rng.random(25) * 4, -0.7)
+        hits = np.flatnonzero(words > 0)
+        assert [x[:2] for x in maximal_segments(hits, words[hits], -0.7)] == brute(words)
+
+
+def test_toxicity_learns_from_few_and_from_many_labels(spark):
+    # Made-up texts: toxic ones hold an insult with varying ends, and slightly more of the common word "so".
+    rng = np.random.default_rng(6)
+
+    def row(k: int) -> tuple[int, str, int]:
+        toxic = int(k % 6 == 0)
+        words = [f"w{x}" for x in rng.zipf(1.3, 80) % 3000] + ["so"] * int(rng.random() < 0.4 + 0.1 * toxic)
+        words += [f"vexhead{x}" for x in rng.integers(0, 500, 4 * toxic)]
+        return k, " ".join(rng.permutation(words)), toxic
+
+    for size in (240, 6000):
+        rows = [row(k) for k in range(size)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        odd = spark.createDataFrame([(-1, None, None), (None, "", 0), (-2, "x " * 99_999, None)], table.schema)
+        table = table.unionByName(odd).withColumns({"score": F.lit("own"), "label": F.lit(1), "passages": F.lit(0)})
+        lexicon = learn_toxicity(table, table.where("doc_id % 4 > 0"))
+        assert lexicon.other < 0 < lexicon.scale
+        got = score_toxicity(table, lexicon)
+        assert got.count() == size + 3 and got.where("score is null or score < 0 or score > 1").isEmpty()
+        held = got.where("doc_id >= 0 and doc_id % 4 = 0").collect()
+        assert sum(r.predicted == (r.doc_id % 6 == 0) for r in held) >= 0.97 * len(held)
+    none = learn_toxicity(table.limit(0), table.limit(0))
+    assert score_toxicity(table.limit(0), none).isEmpty()
+    assert score_toxicity(table.limit(9), none).where("predicted = 1").isEmpty()
 
 
 def test_chat_round_trip_and_branches(spark):
