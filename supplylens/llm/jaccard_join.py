@@ -2,10 +2,13 @@
 
 Candidates come from a pigeonhole over a partition of the universe of shingles. Sets are grouped into
 bands by size, so that similar sets lie in the same or in neighbouring bands. In a band, two
-similar sets differ in at most H shingles. Hashing shingles into H + 1 segments therefore
-leaves at least one segment in which they agree entirely; with half as many segments, at least one in
-which they differ by one shingle at most, which a one-deletion neighbourhood finds. Each band uses
-whichever is cheaper, counting both signatures and the false matches that short segments bring.
+similar sets differ in at most H shingles. Hashing shingles into H + 1 segments therefore leaves at least
+one segment in which they agree entirely. Agreeing on an empty segment says nothing, and all sets with one
+would meet, so a band has a few spare segments and empty ones are not indexed: a set with no more
+empty segments than spare ones still agrees with its match in a filled one. The few sets with more
+are also indexed by half as many segments, at least one of which differs by one shingle at most; a
+one-deletion neighbourhood finds it. Each band has as many spare segments as make the fewest
+signatures.
 
 Sets that share a signature are not compared pair by pair. First each is compared with one hub of its
 group, which joins most near copies at the price of one comparison each. Only sets of a group that
@@ -30,8 +33,8 @@ from supplylens.llm.words import BASE, NOT_SPACE, find_words, mixed, shingle_has
 
 SHINGLE = 4
 PERCENT = 85
-#: False matches that a segment of at most two shingles costs, in signatures.
-SHORT_SEGMENT_COST = 60
+#: Sets the names of segments with deletions apart from those without.
+DELETIONS = np.uint64(1 << 32)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -58,21 +61,37 @@ def band_bounds(percent: int, largest: int = 1 << 40) -> np.ndarray:
 
 
 @lru_cache(maxsize=1024)
-def band_plan(band: int, percent: int) -> tuple[int, bool]:
-    """Number of segments for pairs up to this band, and whether they match with one deletion."""
+def band_plan(band: int, percent: int) -> tuple[int, int, int]:
+    """For pairs up to this band: number of segments, spare ones among them, and segments with deletions."""
     bounds = band_bounds(percent)
     largest = int(bounds[band + 1]) - 1
     differ = 2 * largest * (100 - percent) // (100 + percent)
-
-    def cost(segments: int, signatures: float) -> float:
-        mean = largest / segments
-        short = math.exp(-mean) * (1 + mean + mean * mean / 2)
-        return signatures + SHORT_SEGMENT_COST * segments * short
-
-    exact, deletion = differ + 1, -(-(differ + 1) // 2)
-    if differ and cost(deletion, deletion + largest) < cost(exact, exact):
-        return deletion, True
-    return exact, False
+    halves = -(-(differ + 1) // 2)
+
+    def cost(spare: int) -> float:
+        segments = differ + 1 + spare
+        empty = segments * math.exp(-int(bounds[band]) / segments)  # expected number of empty segments
+        term = at_most = math.exp(-empty)
+        for k in range(1, spare + 1):
+            term *= empty / k
+            at_most += term
+        return segments + max(0.0, 1 - at_most) * (halves + largest)
+
+    spare = min(range(2 * math.isqrt(differ) + 1), key=cost) if differ else 0
+    return differ + 1 + spare, spare, halves
+
+
+def segment_sums(
+    shingles: np.ndarray, value: np.ndarray, segments: int, name: np.uint64
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segment of each shingle; sum of values, number of shingles and name of each segment."""
+    segment = ((shingles >> np.uint64(11)) % np.uint64(segments)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    running = np.zeros(len(value) + 1, np.uint64)
+    np.cumsum(value[order], out=running[1:])
+    edge = np.searchsorted(segment[order], np.arange(segments + 1))
+    names = mixed(np.arange(segments, dtype=np.uint64) * BASE + name)
+    return segment, running[edge[1:]] - running[edge[:-1]], np.diff(edge), names
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -83,18 +102,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     value = mixed(shingles ^ BASE)
     out = []
     for band in (own, own + 1):
-        segments, deletion = band_plan(band, percent)
-        segment = (shingles >> np.uint64(11)) % np.uint64(segments)
-        order = np.argsort(segment, kind="stable")
-        running = np.zeros(len(value) + 1, np.uint64)
-        np.cumsum(value[order], out=running[1:])
-        edge = np.searchsorted(segment[order], np.arange(segments + 1, dtype=np.uint64))
-        total = running[edge[1:]] - running[edge[:-1]]
-        name = np.arange(segments, dtype=np.uint64) * BASE + np.uint64(band + 1)
-        out.append(mixed(total + mixed(name)))
-        if deletion:
-            at = segment.astype(np.int64)
-            out.append(mixed(total[at] - value + mixed(name[at])))
+        segments, spare, halves = band_plan(band, percent)
+        _, total, count, names = segment_sums(shingles, value, segments, np.uint64(band + 1))
+        filled = count > 0
+        out.append(mixed(total[filled] + names[filled]))
+        if segments - filled.sum() > spare:
+            at, total, _, names = segment_sums(shingles, value, halves, DELETIONS + np.uint64(band + 1))
+            out += [mixed(total + names), mixed(total[at] - value + names[at])]
     return np.concatenate(out)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.chat import conversation_digests, format_conversations, linear_messages, reply_paths
 from supplylens.llm.decontamination import contamination
-from supplylens.llm.jaccard_join import near_duplicate_groups
+from supplylens.llm.jaccard_join import near_duplicate_groups, signatures
 from supplylens.llm.language import fit, identify_language, learn_languages
 from supplylens.llm.licenses import license_notices
 from supplylens.llm.main_text import extract_main_text, main_text
@@ -31,19 +31,20 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates_match_all_pairs(documents, texts):
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80), (2, 60)])
+def test_near_duplicates_match_all_pairs(documents, texts, size, percent):
     sets = {}
     for k, text in texts.items():
         words = SPACED.findall(lower(text))
-        sets[k] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[k] = {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     group = {k: k for k in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents).collect()}
-    assert got == {k: (len(sets[k]), group[k]) for k in sets}
+    found = near_duplicate_groups(documents, size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
     assert len(set(group.values())) < len(group) - 3
     assert near_duplicate_groups(documents.limit(0)).count() == 0
 
@@ -141,6 +142,22 @@ def test_language_of_mixed_and_odd_texts(spark):
     assert fit([], []).languages == ["und"]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_signature(percent):
+    rng, met = np.random.default_rng(3), 0
+    for _ in range(4000):
+        size = int(rng.integers(1, 200))
+        tokens = rng.integers(0, 1 << 63, 2 * size, np.uint64)
+        changed = int(size * rng.random() * 0.3)
+        dropped = int(rng.integers(0, changed + 1))
+        a, b = tokens[:size], np.r_[tokens[dropped:size], tokens[size : size + changed - dropped]]
+        both = size - dropped
+        if 100 * both >= percent * (size + len(b) - both):
+            met += 1
+            assert len(np.intersect1d(signatures(np.sort(a), percent), signatures(np.sort(b), percent)))
+    assert met > 1000
+
+
 def test_toxic_passages_are_found(spark):
     rng = np.random.default_rng(4)
     text = lambda n: " ".join(f"w{x}" for x in rng.zipf(1.3, n) % 3000)
