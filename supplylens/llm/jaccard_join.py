@@ -11,8 +11,9 @@ one-deletion neighbourhood finds it. Each band has as many spare segments as mak
 signatures.
 
 Sets that share a signature are not compared pair by pair. First each is compared with one hub of its
-group, which joins most near copies at the price of one comparison each. Only sets of a group that
-are still in different components then meet. A parity bitmap of each set rules out most false
+group, which joins most near copies at the price of one comparison each. Components that are still
+apart then meet: first each with the closest set outside, then, as long as any pair is left
+out, with more of them. A parity bitmap of each set rules out most false
 candidates; the rest are verified on the shingles of the whole texts.
 """
 
@@ -33,6 +34,10 @@ from supplylens.llm.words import BASE, NOT_SPACE, find_words, mixed, shingle_has
 
 SHINGLE = 4
 PERCENT = 85
+#: Candidate pairs of a signature group that a task holds before it drops all but the closest.
+PAIRS_HELD = 1_000_000
+#: How many times more pairs of a component are compared in each further round.
+MORE_PAIRS = 16
 #: Sets the names of segments with deletions apart from those without.
 DELETIONS = np.uint64(1 << 32)
 
@@ -113,11 +118,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """Bitmap with a bit flipped by each shingle; about one bit for each, in a power of two.
+    """Bitmap with a bit flipped by each shingle; about four bits for each, in a power of two.
 
     Two bitmaps differ in at most as many bits as the sets in shingles.
     """
-    size = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    size = max(64, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else 64
     place = (mixed(shingles) >> np.uint64(20)) % np.uint64(size)
     flips = np.bincount(place.astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
@@ -181,7 +186,21 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _met(group: pa.Table, percent: int) -> np.ndarray:
+def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """Pairs that are among the ``most`` closest of either component, and whether any was left out.
+
+    Rows are (set, set, component, component, difference).
+    """
+    keep = np.zeros(len(pairs), bool)
+    for side in (2, 3):
+        order = np.lexsort((pairs[:, 1], pairs[:, 0], pairs[:, 4], pairs[:, side]))
+        own = pairs[order, side]
+        rank = np.arange(len(own)) - np.searchsorted(own, own)
+        keep[order] |= rank < most
+    return pairs[keep], not keep.all()
+
+
+def _met(group: pa.Table, percent: int, most: int) -> tuple[np.ndarray, bool]:
     """Pairs of a group's sets in different components that may be similar by size and bitmap."""
     own, component, size = (group.column(k).to_numpy() for k in (1, 2, 3))
     bits = [np.frombuffer(x.as_py(), np.uint64) for x in group.column(4)]
@@ -190,23 +209,38 @@ def _met(group: pa.Table, percent: int) -> np.ndarray:
     order = np.argsort(size, kind="stable")
     own, component, size, bits = own[order], component[order], size[order], bits[order]
     reach = np.searchsorted(size, size * 100 // percent, side="right")
-    found = [np.zeros((0, 2), np.int64)]
+    found, held, cut = [np.zeros((0, 5), np.int64)], 0, False
     for k in range(len(own) - 1):
         rest = slice(k + 1, reach[k])
         differ = np.bitwise_count(bits[k] ^ bits[rest]).sum(axis=1, dtype=np.int64)
         near = differ * (100 + percent) <= (size[k] + size[rest]) * (100 - percent)
-        near = own[rest][near & (component[rest] != component[k])]
-        found.append(np.stack([np.minimum(near, own[k]), np.maximum(near, own[k])], axis=1))
-    return np.concatenate(found)
-
-
-def _meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (``a``, ``b``) from rows sorted by signature; a group may span several batches."""
+        at = np.flatnonzero(near & (component[rest] != component[k]))
+        other = k + 1 + at
+        same = np.ones(len(at), np.int64)
+        found.append(np.stack([own[k] * same, own[other], component[k] * same, component[other], differ[at]], axis=1))
+        held += len(at)
+        if held > PAIRS_HELD:
+            pairs, left_out = _closest(np.concatenate(found), most)
+            found, held, cut = [pairs], 0, cut or left_out
+    pairs, left_out = _closest(np.concatenate(found), most)
+    return np.sort(pairs[:, :2], axis=1), cut or left_out
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], percent: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (``a``, ``b``) from rows sorted by signature; a group may span several batches.
+
+    ``cut`` marks pairs of a group that has more.
+    """
 
     def pairs(groups: list[pa.Table]) -> pa.RecordBatch:
-        met = np.concatenate([_met(group, percent) for group in groups] or [np.zeros((0, 2), np.int64)])
-        met = np.unique(met, axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(met[:, 0]), pa.array(met[:, 1])], ["a", "b"])
+        met = [np.zeros((0, 3), np.int64)]
+        for group in groups:
+            found, cut = _met(group, percent, most)
+            met.append(np.column_stack([found, np.full(len(found), cut)]))
+        met = np.unique(np.concatenate(met), axis=0)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(met[:, 0]), pa.array(met[:, 1]), pa.array(met[:, 2] > 0)], ["a", "b", "cut"]
+        )
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -305,10 +339,15 @@ def near_duplicate_groups(
     pairs = stars.select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
     links = checkpointed(_links(pairs, sets, texts, shingle, percent))
     found = connected_components(links)
-    apart = _pairs_apart(stars, found, sets, percent)
-    more = checkpointed(_links(apart, sets, texts, shingle, percent))
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    most, cut = 1, True
+    while cut:
+        apart = checkpointed(_pairs_apart(stars, found, sets, percent, most))
+        cut = not apart.where("cut").isEmpty()
+        more = checkpointed(_links(apart.select("a", "b").distinct(), sets, texts, shingle, percent))
+        if not more.isEmpty():
+            links = checkpointed(links.unionByName(more).distinct())
+            found = connected_components(links)
+        most *= MORE_PAIRS
     return _with_component(sketches, sets, found)
 
 
@@ -329,8 +368,8 @@ def _with_central_hubs(stars: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_apart(stars: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature, are in different components and were not compared yet."""
+def _pairs_apart(stars: DataFrame, found: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs that share a signature and are in different components: the ``most`` closest of each."""
     label = found.withColumnRenamed("node", "set")
     rows = stars.join(label, "set", "left").select(
         "signature", "set", F.coalesce("component", "set").alias("component")
@@ -346,8 +385,7 @@ def _pairs_apart(stars: DataFrame, found: DataFrame, sets: DataFrame, percent: i
         rows.select("signature", "set", "component", "n_shingles", "bits")
         .repartition("signature")
         .sortWithinPartitions("signature")
-        .mapInArrow(lambda it: _meetings(it, percent), "a long, b long")
-        .distinct()
+        .mapInArrow(lambda it: _meetings(it, percent, most), "a long, b long, cut boolean")
     )
 
 
