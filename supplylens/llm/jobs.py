@@ -20,6 +20,7 @@ from supplylens.llm.licenses import license_notices
 from supplylens.llm.main_text import extract_main_text
 from supplylens.llm.packing import pack_documents
 from supplylens.llm.quality import base_failed, learn_rules, text_statistics, verdict
+from supplylens.llm.quality_classifier import learn_quality, score_quality
 from supplylens.llm.storage import checkpointed, small_batches
 from supplylens.llm.toxicity import learn_toxicity, score_toxicity
 from supplylens.llm.url_filter import HostRule, judge_urls
@@ -110,3 +111,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     lexicon = learn_toxicity(documents, table(spark, root, "labels").where(id_part(5) != 0))
     found = score_toxicity(documents, lexicon)
     return found.select("doc_id", (id_part(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a third of them is held out from learning."""
+    documents = table(spark, root, "documents")
+    model = learn_quality(documents, table(spark, root, "labels").where(id_part(3) != 1))
+    found = score_quality(documents, model)
+    return found.select("doc_id", (id_part(3) == 1).alias("held_out"), "score", "predicted")

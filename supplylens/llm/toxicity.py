@@ -161,7 +161,7 @@ def _sample_rows(
             )
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and middle of a logistic curve, by Newton steps with a weak pull to slope 1.
 
     Evidence beyond ``CERTAIN`` counts as that much, so that a few wrong labels can't bend the curve.
@@ -263,7 +263,7 @@ def calibrate(lexicon: ToxicLexicon, rows: list[tuple[int, int, np.ndarray, np.n
     found = [r for r in rows if len(r[2])]
     if found:
         x = [_evidence(maximal_segments(r[2], r[3], lexicon.other), r[1], lexicon.scale) for r in found]
-        lexicon.slope, lexicon.middle = _fit_logistic(np.array(x), np.array([r[0] for r in found], float))
+        lexicon.slope, lexicon.middle = fit_logistic(np.array(x), np.array([r[0] for r in found], float))
 
 
 def _score(batches: Iterator[pa.RecordBatch], lexicon: ToxicLexicon) -> Iterator[pa.RecordBatch]:
