@@ -7,8 +7,9 @@ its pivots. One edit can't hurt both pivots, and of two words so close one has a
 also in the prefix of the other.
 
 The edit then lies on one side of the shared gram, so the words agree in everything from the gram to the
-other end. Words are joined on that whole part and on lengths that differ by one at most, which
-is what the position limits of the gram amount to. Candidates are verified by their edit distance.
+other end, and on the edited side in the nearer or the farther half. Words are joined on these
+letters, over half of the word, and on lengths that differ by one at most, which is what the position
+limits of the gram amount to. Candidates are verified by their edit distance.
 """
 
 from __future__ import annotations
@@ -70,11 +71,31 @@ def pivots(grams: Sequence[tuple[int, int]], many: int = PIVOTS) -> list[int]:
     return best[-1][many][1]
 
 
+def shared_parts(word: str, at: int, length: int) -> Iterator[str]:
+    """What a word shares with a pivot's word of ``length`` letters one edit away, if the gram ``at`` is unhurt.
+
+    Either all up to the gram's end and half of the rest, or all from its start and half of what
+    precedes it. Halves follow from the length of the pivot's word, so both words name the same parts.
+    """
+    end = at + GRAM
+    rest, before = length - end, at + length - len(word)
+    if rest >= 0:
+        half = rest // 2
+        yield f"<{word[: end + half]}"
+        if half:
+            yield f"<{word[:end]}|{word[-half:]}"
+    if before >= 0:
+        half = before // 2
+        yield f">{word[at - half :]}"
+        if half:
+            yield f">{word[:half]}|{word[at:]}"
+
+
 def _parts(batches: Iterator[pa.RecordBatch], ranks: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """(word, part, length, pivot): what each gram of a prefix shares with a word one edit away.
+    """(word, part, length, pivot) for each gram of a prefix.
 
-    A part is the word up to the end of a gram, or from its start, with a mark for the side. Pivots are
-    given once with the word's own length, prefix grams with each length that a close word may have.
+    Pivots are given once with the word's own length, prefix grams with each length that a close word may
+    have.
     """
     for batch in batches:
         rows = []
@@ -82,10 +103,11 @@ def _parts(batches: Iterator[pa.RecordBatch], ranks: dict[str, int]) -> Iterator
             order = sorted((ranks[word[k : k + GRAM]], k) for k in range(len(word) - GRAM + 1))[:PREFIX]
             chosen = pivots([(k, rank) for rank, k in order])
             for _, k in order:
-                for part in (f"<{word[: k + GRAM]}", f">{word[k:]}"):
-                    rows += [(word, part, len(word) + more, False) for more in (-1, 0, 1)]
-                    if k in chosen:
-                        rows.append((word, part, len(word), True))
+                for length in (len(word) - 1, len(word), len(word) + 1):
+                    parts = list(shared_parts(word, k, length))
+                    rows += [(word, part, length, False) for part in parts]
+                    if k in chosen and length == len(word):
+                        rows += [(word, part, length, True) for part in parts]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
         kinds = (pa.string(), pa.string(), pa.int32(), pa.bool_())
         yield pa.RecordBatch.from_arrays(
