@@ -141,32 +141,48 @@ def may_be_similar(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool
     return differ * (100 + percent) <= (n_a + n_b) * (100 - percent)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """One row per document; of equal sets in a task, only the first carries its signatures."""
-    seen: set[int] = set()
+def _named_sets(batch: pa.RecordBatch, shingle: int) -> Iterator[tuple[int, int, list, list]]:
+    """(first row, last row + 1, sets, names of the sets) of slices of a batch; empty sets have no name."""
+    for low, high, data, offsets in text_slices(batch.column(1)):
+        own = shingle_sets(data, offsets, shingle)
+        yield low, high, own, [int(mixed(x).sum().view(np.int64)) if len(x) else None for x in own]
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """One row per document."""
     for batch in batches:
-        for low, high, data, offsets in text_slices(batch.column(1)):
-            own = shingle_sets(data, offsets, shingle)
-            names = [int(mixed(x).sum().view(np.int64)) if len(x) else None for x in own]
-            found: list[np.ndarray | None] = []
-            for name, x in zip(names, own, strict=True):
-                new = name is not None and name not in seen
-                found.append(signatures(x, percent).view(np.int64) if new else None)
-                seen.add(name)
-            if len(seen) > 1_000_000:
-                seen.clear()
+        for low, high, own, names in _named_sets(batch, shingle):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(low, high - low),
                     pa.array([len(x) for x in own], pa.int64()),
                     pa.array(names, pa.int64()),
                     pa.array([parity_bits(x) for x in own], pa.binary()),
-                    pa.array(found, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set", "bits", "signatures"],
+                ["doc_id", "n_shingles", "set", "bits"],
             )
 
 
+def _signed(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(signature, set), mostly once for equal sets of a task.
+
+    These rows are many times as large as the sketches, so they go straight to the shuffle.
+    """
+    seen: set[int] = set()
+    for batch in batches:
+        for _, _, own, names in _named_sets(batch, shingle):
+            for name, x in zip(names, own, strict=True):
+                if name is None or name in seen:
+                    continue
+                seen.add(name)
+                found = signatures(x, percent).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(np.full(len(found), name))], ["signature", "set"]
+                )
+            if len(seen) > 1_000_000:
+                seen.clear()
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(signature, hub, set) for rows sorted by signature and set: each set but the first, its hub."""
     last = hub = previous = None
@@ -317,8 +333,7 @@ def near_duplicate_groups(
     doc = texts.schema["doc_id"].dataType.simpleString()
     sketches = stored(
         texts.mapInArrow(
-            lambda it: _sketches(it, shingle, percent),
-            f"doc_id {doc}, n_shingles long, set long, bits binary, signatures array<long>",
+            lambda it: _sketches(it, shingle), f"doc_id {doc}, n_shingles long, set long, bits binary"
         ),
         "sketches",
     )
@@ -328,7 +343,7 @@ def near_duplicate_groups(
         .agg(F.min(F.struct("doc_id", "n_shingles", "bits")).alias("own"))
         .select("set", "own.*")
     )
-    signed = sketches.select(F.explode("signatures").alias("signature"), "set")
+    signed = texts.mapInArrow(lambda it: _signed(it, shingle, percent), "signature long, set long")
     stars = stored(
         signed.repartition("signature")
         .sortWithinPartitions("signature", "set")
