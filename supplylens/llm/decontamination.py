@@ -3,24 +3,26 @@
 An item is contained window by window: a window is ``WINDOW`` consecutive words of the item, or the
 whole item if it has fewer. Whether a document holds a window is a set-containment join on
 shingles, done as a prefix-filtered join: a document that holds the window holds all its shingles,
-so looking up the single rarest one finds every occurrence. The position of that shingle in
-the window then fixes where the occurrence would have to begin; it must fit into the document, and
-its words are compared one by one.
-
-The benchmark is read in blocks of bounded size, each sent to every task while documents
-stay where they are. One block is the normal case; then nothing is shuffled at all.
+so joining on the single rarest one finds every occurrence. The place of that shingle in the
+window fixes where the occurrence would have to begin; it must fit into the document, and its words
+are compared one by one.
+
+Both sides are tables, so neither the benchmark nor the documents pass through one process. Two summaries of
+the benchmark are sent to every task, and their size is fixed: how often shingles occur, counted in
+``COUNT_BITS`` slots, and a bitmap of the shingles to join on, which lets nearly all other shingles of
+the documents stay where they are. Both only save work; a shared slot or bit changes no result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplylens.llm.storage import checkpointed, stored
 from supplylens.llm.words import (
     ALPHANUMERIC,
     find_words,
@@ -31,149 +33,190 @@ from supplylens.llm.words import (
 
 WINDOW = 13
 SHINGLE = 4
-#: Characters of benchmark text in one block: about 60 MB of arrays in each task.
-BLOCK_CHARS = 4_000_000
-SPANS = "array<struct<first:long,last:long>>"
-
-
-class BenchmarkIndex:
-    """Windows of some benchmark items, keyed by their rarest shingle."""
-
-    def __init__(self, items: list[tuple[object, str | None]], window: int = WINDOW):
-        hashes, owners = [], []
-        for item, text in items:
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            words = find_words(data, np.array([0, len(data)]), ALPHANUMERIC)
-            own = words.span_hash(words.start, words.end)
-            for k in range(max(1, len(own) - window + 1) if len(own) else 0):
-                hashes.append(own[k : k + window])
-                owners.append(item)
-        self.items = sorted(set(owners), key=str)
-        number = {item: k for k, item in enumerate(self.items)}
-        self.owner = np.array([number[x] for x in owners], np.int64)
-        self.length = np.array([len(x) for x in hashes], np.int64)
-        self.words = np.zeros((len(hashes), window), np.uint64)
-        for k, own in enumerate(hashes):
-            self.words[k, : len(own)] = own
-        shingles = [shingle_hashes(own, min(SHINGLE, len(own))) for own in hashes]
-        seen = Counter(x for own in shingles for x in set(own.tolist()))
-        where = [min(range(len(own)), key=lambda i: (seen[int(own[i])], i)) for own in shingles]
-        self.place = np.array(where, np.int64)
-        keys = np.array([own[i] for own, i in zip(shingles, where, strict=True)], np.uint64)
-        self.by_size = {}  # shingle size -> (sorted keys, their windows, a filter on 16 bits)
-        for size in np.unique(np.minimum(self.length, SHINGLE)):
-            own = np.flatnonzero(np.minimum(self.length, SHINGLE) == size)
-            own = own[np.argsort(keys[own], kind="stable")]
-            likely = np.zeros(1 << 16, bool)
-            likely[(keys[own] >> np.uint64(48)).astype(np.int64)] = True
-            self.by_size[int(size)] = keys[own], own, likely
-
-    def occurrences(self, hashes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, window) of each window found; ``last`` is the end of each word's text."""
-        found = []
-        for size, (keys, windows, likely) in self.by_size.items():
-            shingles = shingle_hashes(hashes, size)
-            at = np.flatnonzero(likely[(shingles >> np.uint64(48)).astype(np.int64)])
-            low = np.searchsorted(keys, shingles[at], side="left")
-            count = np.searchsorted(keys, shingles[at], side="right") - low
-            window = windows[runs(low, count)]
-            first = np.repeat(at, count) - self.place[window]
-            fits = first >= 0
-            first, window, shingle_at = first[fits], window[fits], np.repeat(at, count)[fits]
-            fits = first + self.length[window] <= last[first]
-            fits &= last[first] == last[shingle_at]
-            first, window = first[fits], window[fits]
-            same = np.ones(len(first), bool)
-            for k in range(self.words.shape[1]):
-                inside = k < self.length[window]
-                there = hashes[np.minimum(first + k, len(hashes) - 1)]
-                same &= ~inside | (there == self.words[window, k])
-            found.append((first[same], window[same]))
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
-
-
-def _scan(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+#: Slots of shingle counts (8 MB) and bits of the bitmap of joined shingles (16 MB), as powers of two.
+COUNT_BITS, FILTER_BITS = 20, 27
+#: No task joins more than about this share of all shingles that may begin a match.
+HOT_PARTS = 1000
+HITS = "array<struct<key:long,at:long,before:long,words:binary>>"
+
+
+def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _binary(hashes: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """Word hashes from ``start`` on, ``length`` of them, as bytes; one value for each start."""
+    data = np.ascontiguousarray(hashes[runs(start, length)])
+    offsets = np.r_[0, np.cumsum(length * 8)].astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    ).cast(pa.binary())
+
+
+def _item_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, word hashes) of each text that has words."""
+    for low, _, data, offsets in text_slices(column):
+        words = find_words(data, offsets, ALPHANUMERIC)
+        hashes = words.span_hash(words.start, words.end)
+        for row in np.flatnonzero(np.diff(words.first)):
+            yield low + int(row), hashes[words.first[row] : words.first[row + 1]]
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, data, offsets in text_slices(batch.column(1)):
+        for _, own in _item_words(batch.column(1)):
+            slots = _slot(shingle_hashes(own, min(SHINGLE, len(own))), COUNT_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(slots, return_counts=True)], ["slot", "n"])
+
+
+def _windows(
+    batches: Iterator[pa.RecordBatch], slots: np.ndarray, counts: np.ndarray, window: int
+) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(1 << COUNT_BITS, np.int64)
+    seen[slots] = counts
+    for batch in batches:
+        for row, own in _item_words(batch.column(1)):
+            length = min(window, len(own))
+            size = min(SHINGLE, length)
+            shingles = shingle_hashes(own, size)
+            rarity = seen[_slot(shingles, COUNT_BITS)]
+            place = np.lib.stride_tricks.sliding_window_view(rarity, length - size + 1).argmin(axis=1)
+            start = np.arange(len(place))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(np.full(len(place), row))),
+                    pa.array(np.full(len(place), size)),
+                    pa.array(shingles[start + place].view(np.int64)),
+                    pa.array(place.astype(np.int64)),
+                    _binary(own, start, np.full(len(place), length)),
+                ],
+                ["item", "size", "key", "place", "words"],
+            )
+
+
+def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Each different window once: ``size`` of its shingles, the rarest one (``key``) and its ``place``,
+    the hashes of its ``words`` and the ``items`` that hold it. Items without an id have an empty one."""
+    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
+    texts = benchmark.select(item, "text").where("text is not null")
+    counted = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counted = counted.toArrow()
+    slots, counts = (np.asarray(counted.column(k), np.int64) for k in range(2))
+    found = texts.mapInArrow(
+        lambda it: _windows(it, slots, counts, window), "item string, size long, key long, place long, words binary"
+    )
+    return found.groupBy("size", "key", "place", "words").agg(F.collect_set("item").alias("items"))
+
+
+def _bitmaps(windows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By size of shingle: which 64-bit parts of the bitmap have bits, and those bits."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
+    parts = windows.groupBy("size", F.shiftright(slot, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    size, part, bits = (np.asarray(parts.column(k), np.int64) for k in range(3))
+    return {int(x): (part[size == x], bits[size == x].view(np.uint64)) for x in np.unique(size)}
+
+
+def _scan(
+    batches: Iterator[pa.RecordBatch], bitmaps: dict[int, tuple[np.ndarray, np.ndarray]], window: int
+) -> Iterator[pa.RecordBatch]:
+    """Words of each text, and its shingles that may belong to a window, with the words around them."""
+    joined = {size: np.zeros(1 << (FILTER_BITS - 6), np.uint64) for size in bitmaps}
+    for size, (part, bits) in bitmaps.items():
+        joined[size][part] = bits
+    for batch in batches:
+        for low, high, data, offsets in text_slices(batch.column(2)):
             words = find_words(data, offsets, ALPHANUMERIC)
-            n_words = np.diff(words.first)
             hashes = words.span_hash(words.start, words.end)
-            first, window = index.occurrences(hashes, np.repeat(words.first[1:], n_words))
-            spans = [[] for _ in range(low, high)]
-            items = [[] for _ in range(low, high)]
-            text = words.text_of_word[first]
-            for row in np.unique(text):
-                own = text == row
-                items[row] = [index.items[k] for k in np.unique(index.owner[window[own]])]
-                begin = first[own] - words.first[row]
-                end = begin + index.length[window[own]]
-                order = np.argsort(begin, kind="stable")
-                begin, end = begin[order], np.maximum.accumulate(end[order])
-                fresh = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]])
-                spans[row] = [
-                    {"first": int(a), "last": int(b)}
-                    for a, b in zip(begin[fresh], end[np.r_[fresh[1:] - 1, len(end) - 1]], strict=True)
-                ]
+            text = words.text_of_word
+            found = [np.zeros((4, 0), np.int64)]
+            for size, bitmap in joined.items():
+                keys = shingle_hashes(hashes, size)
+                slot = _slot(keys, FILTER_BITS)
+                at = np.flatnonzero((bitmap[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1))
+                at = at[at + size <= words.first[text[at] + 1]]
+                length = window if size == SHINGLE else size
+                begin = np.maximum(words.first[text[at]], at - (length - size))
+                end = np.minimum(words.first[text[at] + 1], at + length)
+                found.append(np.stack([at, keys[at].view(np.int64), begin, end]))
+            at, keys, begin, end = (found := np.concatenate(found, axis=1))[:, np.argsort(found[0], kind="stable")]
+            hits = pa.StructArray.from_arrays(
+                [pa.array(keys), pa.array(at - words.first[text[at]]), pa.array(at - begin), _binary(hashes, begin, end - begin)],
+                ["key", "at", "before", "words"],
+            )
+            first = np.searchsorted(text[at], np.arange(high - low + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(low, high - low),
-                    pa.array(n_words, pa.int64()),
-                    pa.array(spans, span),
-                    pa.array([[str(x) for x in own] for own in items], pa.list_(pa.string())),
+                    batch.column(1).slice(low, high - low),
+                    pa.array(np.diff(words.first), pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(first), hits),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                ["row", "doc_id", "n_words", "hits"],
             )
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str | None]]]:
-    """Benchmark items in blocks of about ``block_chars`` characters, one at a time."""
-    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-total // block_chars) or 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    for k in range(count):
-        rows = benchmark.where(block == k).select("item_id", "text").collect()
-        yield [(row.item_id, row.text) for row in rows]
+def _matches(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """(``row``, ``first``, ``last``, ``items``) of each occurrence of a window.
 
+    Shingles that hold more than a thousandth of all hits are dealt over several tasks; there are at most a
+    thousand of them, so their list can be sent to every task.
+    """
+    counts = checkpointed(hits.groupBy("key").agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = counts.where(F.col("n") * HOT_PARTS > total)
+    hot = F.broadcast(hot.select("key", F.ceil(F.col("n") * HOT_PARTS / F.lit(total or 1)).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    hits = hits.join(hot, "key", "left").withColumn("part", F.pmod(F.xxhash64("row", "at"), parts))
+    windows = windows.join(hot, "key", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    windows = windows.select("key", F.col("part").cast("long"), "place", F.col("words").alias("window"), "items")
+    same = "before >= place and substring(words, cast(8 * (before - place) + 1 as int), length(window)) = window"
+    return (
+        hits.drop("parts")
+        .join(windows, ["key", "part"])
+        .where(same)
+        .selectExpr("row", "at - place as first", "at - place + length(window) div 8 as last", "items")
+    )
 
-def benchmark_hits(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS
-) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``spans`` of words found in the benchmark, ``items``.
+
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per row: ``doc_id``, ``n_words``, ``spans`` of words found in the benchmark, ``items``.
 
     Words are lower-cased in A-Z and made of letters, digits and non-ASCII characters. ``spans`` are
     [first, last) word positions that do not overlap; ``items`` are the ids of items with an
     occurring window, as text. A null or empty text has no words and no hits; null or empty items
-    never hit; an empty benchmark gives every document no hits. Other columns are ignored.
+    never hit; an empty benchmark gives every document no hits. Rows with a missing or repeated
+    ``doc_id`` are judged one by one. Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    windows = checkpointed(benchmark_windows(benchmark, window))
+    bitmaps = _bitmaps(windows)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, spans {SPANS}, items array<string>"
-    parts = []
-    for items in _blocks(benchmark, block_chars):
-        index = BenchmarkIndex(items, window)
-        parts.append(documents.mapInArrow(lambda it, index=index: _scan(it, index), schema))
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.expr(_joined("array_sort(flatten(collect_list(spans)))")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+    rows = rows.mapInArrow(
+        lambda it: _scan(it, bitmaps, window), f"row long, doc_id {kind}, n_words long, hits {HITS}"
+    )
+    rows = stored(rows, "benchmark-hits")
+    found = _matches(rows.select("row", F.inline("hits")), windows)
+    in_order = Window.partitionBy("row").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.coalesce(F.col("first") > reached, F.lit(True)).cast("long")
+    spans = (
+        found.withColumn("fresh", fresh)
+        .withColumn("span", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "span")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("items").alias("items"))
+        .groupBy("row")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list("items"))))).alias("items"),
+        )
+    )
+    return rows.select("row", "doc_id", "n_words").join(spans, "row", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("spans", F.expr("cast(array() as array<struct<first:long,last:long>>)")).alias("spans"),
+        F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"),
     )
-
-
-def _joined(spans: str) -> str:
-    """SQL that joins overlapping spans of a sorted array."""
-    return f"""aggregate({spans}, cast(array() as {SPANS}), (out, x) -> case
-        when size(out) = 0 or element_at(out, -1).last < x.first then concat(out, array(x))
-        else concat(slice(out, 1, size(out) - 1), array(named_struct(
-            'first', element_at(out, -1).first, 'last', greatest(element_at(out, -1).last, x.last))))
-        end)"""
 
 
 def contamination(

@@ -49,8 +49,7 @@ def test_near_duplicates_match_all_pairs(documents, texts, size, percent):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 300])
-def test_contamination_matches_brute_force(spark, documents, texts, block_chars):
+def test_contamination_matches_brute_force(spark, documents, texts):
     long = PLAIN.findall(lower(texts[31]))
     items = {"b": " ".join(long[100:140]), "a": " ".join(long[130:150]), "short": "one TWO three", "null": None, "": "?!"}
     items |= {"absent": " ".join(long[5:17]) + " nowhere else", "twin": " ".join(long[100:140])}
@@ -70,8 +69,11 @@ def test_contamination_matches_brute_force(spark, documents, texts, block_chars)
                     hit |= set(range(i, i + size))
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         expected[k] = (len(words), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(words))
-    got = contamination(documents, benchmark, block_chars=block_chars).drop("spans", "items")
+    got = contamination(documents, benchmark).drop("spans", "items")
     assert {r[0]: tuple(r)[1:] for r in got.collect()} == expected
+    same_id = documents.withColumn("doc_id", F.expr("if(doc_id % 2 = 0, null, 7)"))
+    got = contamination(same_id, benchmark).drop("spans", "items")
+    assert Counter(tuple(r) for r in got.collect()) == Counter((None if k % 2 == 0 else 7, *x) for k, x in expected.items())
     assert sum(x[1] > 0 for x in expected.values()) >= 3
     none = contamination(documents, benchmark.limit(0)).agg(F.sum("n_hit"), F.count("*")).first()
     assert tuple(none) == (0, len(texts))
