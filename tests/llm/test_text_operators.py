@@ -297,6 +297,22 @@ def test_deep_url_branches_are_judged_apart(spark):
     assert [got[k].template for k in (1, 100)] == ["/2024/05/12/news/spam/*", "/1/2/3/4/5/6"]
 
 
+def test_url_branches_on_a_mostly_good_site(spark):
+    rows = [(k, f"http://a.org/news/{k}", 1) for k in range(300)]
+    rows += [(1000 + k, f"http://a.org/forum/{k}", int(k % 5 < 3)) for k in range(50)]  # 60 % good
+    rows += [(2000 + k, f"http://b.org/x/{name}", 1) for k, name in enumerate("pqr")]
+    rows += [(3000 + k, f"http://b.org/x/bad/{k}", 0) for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, good int").withColumn("host", F.lit("own"))
+    got = {r.page_id: r for r in judge_urls(pages, [], pages).collect()}
+    blocked = {k for k, r in got.items() if r.verdict == "block"}
+    assert blocked == {r[0] for r in rows if "/forum/" in r[1] or "/bad/" in r[1]}
+    assert {got[k].branch for k in (2000, 2001, 2002)} == {"/x/p"}
+    again = pages.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    templates = {(r.page_id, r.template) for r in judge_urls(again, [], pages).select("page_id", "template").distinct().collect()}
+    assert templates == {(k, r.template) for k, r in got.items()}
+    assert judge_urls(pages.limit(0), [], pages.limit(0)).isEmpty()
+
+
 def test_license_notices(spark):
     texts = [
         "Intro.\nReleased under the MIT license.\nMore", "Licensed under the Apache License, Version 2.0.",
