@@ -6,7 +6,7 @@ path templates such as ``/en/*``. Only different paths count, so crawling a page
 
 Sibling templates are merged into one branch if their shares of good pages are alike: none differs significantly
 from their parent's, or all lie significantly above or below it. A branch is rejected when its purity, the share
-of good pages smoothed toward that of its parent and of all hosts, is well below the purity of all pages.
+of good pages smoothed toward that of all pages, is well below the purity of all pages.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A variable segment has at least so many values, none with more than one in so many of its node's paths.
 MIN_CHILDREN = 8
 #: Labelled pages that the smoothing of a purity counts for.
-PRIOR_PAGES = 5.0
+PRIOR_PAGES = 10.0
 #: Standard errors beyond which a share of good pages differs from another.
 SIGNIFICANT = 3.0
 #: Facts about a group with more than a thousandth of all rows are sent to every task: at most a thousand.
@@ -119,7 +119,7 @@ def judged_templates(templates: DataFrame, labels: DataFrame, min_share: float =
     """(``host``, ``template``, ``paths``, ``branch``, ``purity``, ``good``) of every template.
 
     ``labels`` has ``host``, ``path`` and ``good`` (0 or 1). A ``branch`` is named by the first of its templates.
-    Branches without labels have the purity of their parent, or of all pages.
+    Branches without labels have the purity of all pages.
     """
     known = labels.groupBy("host", "path").agg(F.count("good").alias("n"), F.sum("good").alias("good"))
     counted = (
@@ -146,7 +146,7 @@ def judged_templates(templates: DataFrame, labels: DataFrame, min_share: float =
     )
     branches = siblings.groupBy("host", "parent", "side").agg(
         F.min("template").alias("branch"),
-        ((F.sum("good") + PRIOR_PAGES * F.max("mean")) / (F.sum("n") + PRIOR_PAGES)).alias("purity"),
+        ((F.sum("good") + PRIOR_PAGES * overall) / (F.sum("n") + PRIOR_PAGES)).alias("purity"),
     )
     good = F.col("purity") >= min_share * overall
     judged = siblings.join(branches, ["host", "parent", "side"])
