@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.chat import conversation_digests, format_conversations, linear_messages, reply_paths
 from supplylens.llm.decontamination import contamination
-from supplylens.llm.jaccard_join import near_duplicate_groups, signatures
+from supplylens.llm.jaccard_join import COUNT_BITS, near_duplicate_groups, signatures
 from supplylens.llm.language import fit, identify_language, learn_languages
 from supplylens.llm.licenses import license_notices
 from supplylens.llm.main_text import extract_main_text, main_text
@@ -160,6 +160,17 @@ def test_similar_sets_share_a_signature(percent):
     assert met > 1000
 
 
+def test_sets_have_few_signatures_and_rare_ones():
+    tokens = np.sort(np.random.default_rng(5).integers(0, 1 << 63, 300, np.uint64) * np.uint64(2))
+    counts = np.ones(1 << COUNT_BITS, np.uint32)
+    common = tokens[:200]
+    counts[(common >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] = 1000
+    for percent, most in [(80, 61), (85, 46)]:
+        found = signatures(tokens, percent, counts)
+        assert len(found) == most
+        assert not len(np.intersect1d(found, common))
+
+
 def test_toxic_passages_are_found(spark):
     rng = np.random.default_rng(4)
     text = lambda n: " ".join(f"w{x}" for x in rng.zipf(1.3, n) % 3000)
