@@ -79,6 +79,13 @@ def test_contamination_matches_brute_force(spark, documents, texts):
     assert tuple(none) == (0, len(texts))
 
 
+def test_texts_stay_in_place_while_benchmark_passages_are_joined(spark, documents):
+    benchmark = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    found = contamination(documents, benchmark)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == documents.count()
+
+
 def test_statistics_match_brute_force(documents, texts):
     got = {r.doc_id: r for r in text_statistics(documents).collect()}
     for k, text in texts.items():
